@@ -1,0 +1,20 @@
+"""Small helpers shared by operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast hint for a dimension table, only after checking its size.
+
+    Counting a dimension table is cheap; above ``max_rows`` the table is
+    returned unhinted and the planner falls back to a shuffled join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def distinct_rows(df: DataFrame, key: list[str] | tuple[str, ...]) -> DataFrame:
+    """One row per key, for tables whose rows equal in the key are copies."""
+    return df.dropDuplicates(list(key))
