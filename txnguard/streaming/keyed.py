@@ -1,0 +1,62 @@
+"""Keyed result tables written by streaming micro-batches.
+
+Each micro-batch writes its rows into its own ``batch=<id>`` folder with
+overwrite, so a batch that Spark replays after a restart replaces its own
+earlier output instead of adding to it. The current table is read by
+keeping, for every key, the row of the newest batch: a later batch
+upserts the rows of the keys it carries. Picking that row is a grouped
+``max_by``, which Spark pre-aggregates in each task before the shuffle,
+so a key that recurs in many batches costs one row per task.
+
+Many small batch folders can be rewritten into one by ``compact``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH_COLUMN = "batch"
+
+
+def batch_folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows; a replay of the same batch overwrites them."""
+    rows.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+
+
+def has_batches(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return False
+    return any(s.getPath().getName().startswith(f"{BATCH_COLUMN}=") for s in fs.listStatus(jpath))
+
+
+def read_current(spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType) -> DataFrame:
+    """One row per key: the row written by the newest batch.
+
+    ``schema`` gives the columns of the rows; an empty table with that
+    schema is returned before the first batch has been written.
+    """
+    if not has_batches(spark, path):
+        return spark.createDataFrame([], schema)
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    written = spark.read.schema(with_batch).parquet(path)
+    rest = [c for c in written.columns if c not in key and c != BATCH_COLUMN]
+    latest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(BATCH_COLUMN)).alias("_row")
+    return written.groupBy(*key).agg(latest).select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+
+def compact(spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType, out: str) -> DataFrame:
+    """Write the current table of ``path`` as a single batch under ``out`` and return it."""
+    current = read_current(spark, path, key, schema)
+    write_batch(current, out, 0)
+    return spark.read.parquet(batch_folder(out, 0))
