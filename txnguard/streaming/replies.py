@@ -18,12 +18,11 @@ Two queries read the same reply folder, each with its own checkpoint:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnguard.operators import replies as R
 from txnguard.sources.tables import REPLY_SCHEMA
-from txnguard.streaming import keyed
+from txnguard.sources.keyed import KeyedTable
 
 
 def reply_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -45,10 +44,10 @@ def start_verdict_streams(spark: SparkSession, source_dir: str, out_dir: str, ch
     parsed = R.parse_replies(reply_stream(spark, source_dir, files_per_trigger))
 
     def write_parsed(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(batch.dropDuplicates(["reply_id"]), f"{out}/replies", batch_id)
+        KeyedTable(f"{out}/replies", ["reply_id"]).upsert(batch, batch_id)
 
     def write_latest(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(batch, f"{out}/latest", batch_id)
+        KeyedTable(f"{out}/latest", ["request_id"]).upsert(batch, batch_id)
 
     first = _trigger(parsed.writeStream.queryName("parse_replies")
                      .option("checkpointLocation", f"{ckpt}/replies").foreachBatch(write_parsed),
@@ -68,11 +67,10 @@ def _schemas(spark: SparkSession):
 def read_parsed(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every parsed reply written so far, one row per reply."""
     schema, _ = _schemas(spark)
-    return keyed.read_current(spark, f"{out_dir.rstrip('/')}/replies", ["reply_id"], schema)
+    return KeyedTable(f"{out_dir.rstrip('/')}/replies", ["reply_id"]).read(spark, schema).select(*schema.names)
 
 
 def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current verdict row of every request with replies."""
     _, schema = _schemas(spark)
-    return keyed.read_current(spark, f"{out_dir.rstrip('/')}/latest", ["request_id"], schema) \
-        .select("request_id", *[F.col(c) for c in _schemas(spark)[1].names if c != "request_id"])
+    return KeyedTable(f"{out_dir.rstrip('/')}/latest", ["request_id"]).read(spark, schema).select(*schema.names)
