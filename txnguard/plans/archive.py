@@ -174,3 +174,91 @@ def metrics_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     auc = metrics.roc_auc(long_df, ["model", "channel"])
     return rows.join(fc, ["model", "channel"]).join(auc, ["model", "channel"], "left") \
         .select("model", "channel", "rows", "precision", "recall", "auc")
+
+
+# ---- reference SQL -----------------------------------------------------------
+# DuckDB statements over the same tables (as views named after them) that
+# state what the jobs above return; the tests compare the two.
+
+def _sum_sql(terms: list[str]) -> str:
+    return "(" + " + ".join(terms) + ")"
+
+
+_ONE_ROW = "(SELECT DISTINCT * FROM model_outputs)"
+_VOTE_SQL = _sum_sql([f"coalesce(CAST({m}_prediction = 1 AS INTEGER), 0)" for m in ensemble.VOTING_MEMBERS])
+# Members that answered: a null prediction or probability is left out of the vote and the mean.
+_VOTERS_SQL = _sum_sql([f"CAST({m}_prediction IS NOT NULL AS INTEGER)" for m in ensemble.VOTING_MEMBERS])
+_SCORED_SQL = _sum_sql([f"CAST({m}_probability IS NOT NULL AS INTEGER)" for m in ensemble.VOTING_MEMBERS])
+_MEAN_SQL = (f"CASE WHEN {_SCORED_SQL} > 0 THEN "
+             + _sum_sql([f"coalesce({m}_probability, 0.0)" for m in ensemble.VOTING_MEMBERS])
+             + f" / {_SCORED_SQL} END")
+_MAJORITY_SQL = f"CASE WHEN {_VOTERS_SQL} > 0 THEN CAST(2 * {_VOTE_SQL} > {_VOTERS_SQL} AS INTEGER) END"
+
+MAJORITY_VOTE_SQL = f"""
+SELECT trans_num, CAST({_VOTE_SQL} AS INTEGER) AS votes, CAST({_VOTERS_SQL} AS INTEGER) AS members,
+       {_MAJORITY_SQL} AS ensemble_vote_majority
+FROM {_ONE_ROW}
+"""
+
+SOFT_VOTE_SQL = f"""
+SELECT trans_num, {_MEAN_SQL} AS ensemble_probability_avg,
+       CAST({_MEAN_SQL} >= 0.5 AS INTEGER) AS ensemble_probability_prediction
+FROM {_ONE_ROW}
+"""
+
+
+def _round4(x: str) -> str:
+    # half to even on the exact stored value of the double: printf writes its
+    # exact decimal digits, where a cast to DECIMAL would round them first
+    return f"CAST(round_even(CAST(printf('%.30f', {x}) AS DECIMAL(38,30)), 4) AS DOUBLE)"
+
+
+DECISION_REPORT_SQL = "SELECT trans_num, " + ", ".join(
+    f"{m}_prediction, {_round4(f'{m}_probability')} AS {m}_probability" for m in ensemble.ALL_MEMBERS) + f""",
+       {_MAJORITY_SQL} AS ensemble_vote_majority,
+       {_round4(_MEAN_SQL)} AS ensemble_probability_avg,
+       CAST({_MEAN_SQL} >= 0.5 AS INTEGER) AS ensemble_probability_prediction,
+       CASE {_MAJORITY_SQL} WHEN 1 THEN 'Fraud' WHEN 0 THEN 'Not Fraud' END AS verdict
+FROM {_ONE_ROW}
+"""
+
+_LONG_SQL = "(" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, t.is_fraud AS label, s.{m}_prediction AS prediction, "
+    f"CAST(s.{SCORE_COLUMNS[m]} AS DOUBLE) AS score "
+    f"FROM {_ONE_ROW} s JOIN (SELECT DISTINCT trans_num, is_fraud FROM txn_test) t USING (trans_num)"
+    for m in MODEL_MEMBERS) + ")"
+
+CONFUSION_COUNTS_SQL = f"""
+SELECT model,
+       CAST(sum(CASE WHEN prediction = 1 AND label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS tp,
+       CAST(sum(CASE WHEN prediction = 1 AND label = 0 THEN 1 ELSE 0 END) AS BIGINT) AS fp,
+       CAST(sum(CASE WHEN prediction = 0 AND label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS fn,
+       CAST(sum(CASE WHEN prediction = 0 AND label = 0 THEN 1 ELSE 0 END) AS BIGINT) AS tn
+FROM {_LONG_SQL} GROUP BY model
+"""
+
+FRAUD_CLASS_METRICS_SQL = f"""
+WITH c AS ({CONFUSION_COUNTS_SQL}),
+m AS (SELECT model,
+             CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+             CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall
+      FROM c)
+SELECT model, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM m
+"""
+
+# Rank form of the AUC: tied scores take their average rank.
+ROC_AUC_SQL = f"""
+WITH l AS (SELECT * FROM {_LONG_SQL} WHERE score IS NOT NULL AND label IS NOT NULL),
+r AS (SELECT model, label,
+             rank() OVER (PARTITION BY model ORDER BY score)
+               + (count(*) OVER (PARTITION BY model, score) - 1) / 2.0 AS avg_rank
+      FROM l)
+SELECT model,
+       CASE WHEN sum(label) > 0 AND sum(1 - label) > 0
+            THEN (sum(CASE WHEN label = 1 THEN avg_rank ELSE 0 END) - sum(label) * (sum(label) + 1) / 2.0)
+                 / (sum(label) * sum(1 - label))
+       END AS auc
+FROM r GROUP BY model
+"""
