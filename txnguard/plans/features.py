@@ -199,6 +199,11 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded random 80/20 split of the training export; each row on one side."""
-    train = read_table(spark, data_dir, "txn_train").select("trans_num").dropDuplicates(["trans_num"])
+    """Seeded random 80/20 split of the training export; each row on one side.
+
+    Rows are sorted within each partition before the draw, so a recomputed
+    partition draws the same numbers for the same rows.
+    """
+    train = read_table(spark, data_dir, "txn_train").select("trans_num").dropDuplicates(["trans_num"]) \
+        .sortWithinPartitions("trans_num")
     return train.select("trans_num", FT.random_side(42).alias("side"))
