@@ -44,6 +44,20 @@ def test_newton_boost_leaf_values_and_loss(spark):
         assert fit.leaf_values[0][leaf] == pytest.approx(-0.3 * sg / (sh + 1.0), rel=1e-9, abs=1e-12)
 
 
+def test_compiled_trees_equal_tree_stages(spark):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+    df = _made_up_rows(spark, seed=5)
+    fit = fit_newton_boost(df, rounds=3, max_depth=4)
+    cols = vector_to_array("features")
+    flat = df.select("id", "features", cols[0].alias("x"), cols[1].alias("z"))
+    staged = PipelineModel(fit.stages()).transform(flat).select("id", F.col("xgb_margin").alias("a"))
+    compiled = PipelineModel(fit.stages(["x", "z"])).transform(flat).select("id", F.col("xgb_margin").alias("b"))
+    rows = staged.join(compiled, "id").collect()
+    assert len(rows) == 400
+    assert all(r.a == r.b for r in rows)
+
+
 @pytest.fixture(scope="module")
 def small(data_root):
     return f"{data_root}/sf0.001"

@@ -15,14 +15,18 @@ The updated margins are checkpointed to the shared checkpoint folder after
 every round, so the lineage stays one round deep and a lost executor only
 re-runs that round.
 
-The fitted trees and a SQL stage that adds their leaf values form a plain
-list of pipeline stages, so a bundle holding them saves, reloads and runs
-in a stream like any other model.
+For scoring, each fitted tree is compiled into one SQL ``CASE``
+expression over the columns the feature vector was assembled from, with
+the Newton leaf values in its branches. The whole booster is then a
+single SQL stage: one projection inside whole-stage code generation, no
+per-round stage and no vector decoding per row. It saves, reloads and
+runs in a stream like any other pipeline stage.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
@@ -56,12 +60,51 @@ class NewtonBoostFit:
             terms.append(f"coalesce(map({pairs})[`{self.prefix}_leaf_{r}`], 0.0D)")
         return f"SELECT *, ({' + '.join(terms)}) AS `{self.prefix}_margin` FROM __THIS__"
 
-    def stages(self) -> list:
-        """The trees (each writing its leaf index) and the margin stage."""
+    def stages(self, input_cols: Sequence[str] | None = None) -> list:
+        """Pipeline stages that add ``<prefix>_margin``.
+
+        With ``input_cols``, the columns the feature vector was assembled
+        from in their order, the booster is one SQL stage of compiled
+        trees. Without them the trees run as stages that write their leaf
+        index, followed by the leaf-value stage.
+        """
+        if input_cols is not None:
+            return [SQLTransformer(statement=self.compiled_sql(input_cols))]
         for r, tree in enumerate(self.trees):
             tree.setLeafCol(f"{self.prefix}_leaf_{r}").setPredictionCol(f"{self.prefix}_step_{r}")
         return [*self.trees, SQLTransformer(statement=self.margin_sql())]
 
+    def compiled_sql(self, input_cols: Sequence[str]) -> str:
+        """``<prefix>_margin`` as the base plus one compiled tree per round."""
+        terms = [f"{self.base_margin!r}D"]
+        for tree, values in zip(self.trees, self.leaf_values):
+            terms.append(_tree_sql(tree._java_obj.rootNode(), list(input_cols), values, [0]))
+        return f"SELECT *, ({' + '.join(terms)}) AS `{self.prefix}_margin` FROM __THIS__"
+
+
+def _tree_sql(node, cols: list[str], values: dict[float, float], next_leaf: list[int]) -> str:
+    """A tree node as a nested CASE expression.
+
+    Leaves are numbered left to right, the numbering a tree's leaf column
+    uses, and carry their Newton value. A continuous split sends a row
+    left when its value is at most the threshold (NaN goes right), a
+    categorical split when its value is one of the left categories.
+    """
+    if node.getClass().getSimpleName() == "LeafNode":
+        leaf = float(next_leaf[0])
+        next_leaf[0] += 1
+        return f"{float(values.get(leaf, 0.0))!r}D"
+    split = node.split()
+    col = f"`{cols[split.featureIndex()]}`"
+    if split.getClass().getSimpleName() == "CategoricalSplit":
+        cats = ", ".join(f"{float(c)!r}D" for c in split.leftCategories())
+        cond = f"{col} IN ({cats})"
+    else:
+        cond = f"{col} <= {float(split.threshold())!r}D"
+    left = _tree_sql(node.leftChild(), cols, values, next_leaf)
+    right = _tree_sql(node.rightChild(), cols, values, next_leaf)
+    return f"CASE WHEN {cond} THEN {left} ELSE {right} END"
+
 
 def _leaf_value(values: dict[float, float], leaf_col: str):
     """The value of a row's leaf, from a constant map literal."""

@@ -230,10 +230,11 @@ def fit_suite(train: DataFrame, preset: str = "default", members: tuple[str, ...
         meta["svm_sigmoid"] = fit_sigmoid(margins)
         xs = settings["xgb"]
         rounds = xs["rounds"] if xgb_rounds is None else xgb_rounds
-        boost = fit_newton_boost(prepared, features="features_z" if "xgb" in settings["scaled_inputs"] else "features",
+        scaled_xgb = "xgb" in settings["scaled_inputs"]
+        boost = fit_newton_boost(prepared, features="features_z" if scaled_xgb else "features",
                                  rounds=rounds, max_depth=xs["max_depth"], step=xs["step"],
                                  reg_lambda=xs["reg_lambda"], max_bins=max(32, len(labels) + 1))
-        stages += boost.stages()
+        stages += boost.stages([f"z_{c}" for c in raw_names] if scaled_xgb else raw_names)
         meta["xgb"] = {"rounds": boost.rounds, "max_depth": xs["max_depth"], "step_size": xs["step"],
                        "lambda": xs["reg_lambda"], "base_margin": boost.base_margin,
                        "train_log_loss": boost.train_log_loss}

@@ -120,7 +120,7 @@ def train_newton_boost(spark: SparkSession, data_dir: str, rounds: int = 50) ->
     prepared = P.prepared_table(spark, data_dir)
     fit = fit_newton_boost(prepared.where(F.col("split") == "train"), rounds=rounds)
     test = prepared.where(F.col("split") == "test")
-    scored = PipelineModel(fit.stages()).transform(test)
+    scored = PipelineModel(fit.stages(list(FEATURES))).transform(test)
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("xgb_margin")))
     return scored.select("trans_num", "is_fraud", (p > 0.5).cast("int").alias("prediction"),
                          p.alias("probability"), F.lit(fit.rounds).alias("rounds"))
