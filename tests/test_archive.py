@@ -45,3 +45,35 @@ def test_vote_ties(spark):
     row = ensemble.majority_vote(df).first()
     assert (row.votes, row.members, row.ensemble_vote_majority) == (3, 6, 0)
     assert ensemble.soft_vote(df).first().ensemble_probability_prediction == 1
+
+
+def test_auc_against_pairwise_count(spark):
+    """Exact AUC equals the count over all positive-negative pairs, ties one half,
+    with few buckets so that ranges hold many scores and ties span range edges."""
+    import random
+    from txnguard.operators import metrics
+    rng = random.Random(7)
+    rows = [(m, rng.choice([0.0, 0.25, 0.5, 0.75, 1.0, rng.random()]), rng.randint(0, 1))
+            for m in ("a", "b") for _ in range(300)]
+    rows += [("a", None, 1), ("b", 0.5, None), ("c", 0.3, 1), ("c", 0.3, 1)]
+    df = spark.createDataFrame(rows, "model string, score double, label int")
+    for buckets in (1, 2, 5, 512):
+        got = {r.model: r.auc for r in metrics.roc_auc(df, buckets=buckets).collect()}
+        for m in ("a", "b"):
+            pos = [s for mm, s, y in rows if mm == m and y == 1 and s is not None]
+            neg = [s for mm, s, y in rows if mm == m and y == 0 and s is not None]
+            wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+            assert got[m] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+        assert got["c"] is None
+
+
+def test_count_below_binary_search(spark):
+    """The binary search gives the same count as scanning the whole sorted array."""
+    from pyspark.sql import functions as F
+    from txnguard.operators.metrics import _count_below
+    cuts = [0.1, 0.2, 0.2, 0.2, 0.5, 0.9, 0.9]
+    values = [-1.0, 0.1, 0.15, 0.2, 0.3, 0.5, 0.9, 2.0]
+    for n in range(len(cuts) + 1):
+        df = spark.createDataFrame([(cuts[:n], v) for v in values], "cuts array<double>, v double")
+        got = [r.c for r in df.select(_count_below("cuts", "v", n).alias("c")).collect()]
+        assert got == [sum(c < v for c in cuts[:n]) for v in values]

@@ -134,6 +134,21 @@ def classification_report(counts: DataFrame, groups: Sequence[str] = ("model",))
             _weighted("f1_0", "f1_1"), F.col("rows")))))
 
 
+def _count_below(sorted_col: str, value_col: str, length: int):
+    """Number of entries of a sorted array below a value, by binary search.
+
+    Steps down through powers of two, so each row reads about log2(length)
+    entries instead of all of them.
+    """
+    top = 1
+    while top * 2 <= length:
+        top *= 2
+    steps = F.array(*[F.lit(1 << k) for k in range(top.bit_length() - 1, -1, -1)])
+    arr, value = F.col(sorted_col), F.col(value_col)
+    return F.aggregate(steps, F.lit(0),
+                       lambda lo, step: lo + F.when(F.try_element_at(arr, lo + step) < value, step).otherwise(0))
+
+
 def roc_auc(long_df: DataFrame, groups: Sequence[str] = ("model",), buckets: int = 512,
             accuracy: int = 10000) -> DataFrame:
     """Exact area under the ROC curve per group, tied scores counting one half.
@@ -154,7 +169,7 @@ def roc_auc(long_df: DataFrame, groups: Sequence[str] = ("model",), buckets: int
     cuts = per_score.groupBy(*groups).agg(F.percentile_approx("score", fractions, accuracy).alias("cuts"))
     # one row per group, each holding buckets - 1 doubles
     bucketed = per_score.join(F.broadcast(cuts), groups) \
-        .withColumn("bucket", F.size(F.filter("cuts", lambda c: c < F.col("score")))).drop("cuts")
+        .withColumn("bucket", _count_below("cuts", "score", buckets - 1)).drop("cuts")
     in_bucket = Window.partitionBy(*groups, "bucket").orderBy("score") \
         .rowsBetween(Window.unboundedPreceding, -1)
     bucketed = bucketed.withColumn("neg_before", F.coalesce(F.sum("neg").over(in_bucket), F.lit(0)))
