@@ -29,7 +29,7 @@ from txnguard.llm.bloom import may_be_in
 from txnguard.session import work_path
 
 #: Bytes that a task hashes at a time.
-PIECE = 1 << 21
+PIECE = 1 << 20
 #: Bytes of an anchor; a window has about one in 33 of its bytes as start of an anchor.
 ANCHOR = 36
 _ODD = 0x9E3779B97F4A7C15
@@ -108,7 +108,7 @@ def _stretches(bits: int, window: int):
                 content = hashed.of(starts, ends + window - 1) + (anchor - starts).astype(np.uint64)
                 columns = np.stack([content, ids[row].view(np.uint64), (at + starts - first_of[row]).astype(np.uint64),
                                     (ends - starts).astype(np.uint64)], axis=1)
-                keys = grams[anchor]
+                keys = grams[anchor] * np.uint64(_ODD)  # least hashes start with zeros; shards need even keys
                 order = np.argsort(keys)
                 yield to_blocks("stretch", keys[order], columns[order], _shards(keys[order], bits))
     return run
