@@ -128,7 +128,7 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30,
     measure(docs, model).withColumn("base_failed", failed).write.parquet(path)
     measures = spark.read.parquet(path)
     bands = rejection_bands(measures.where("not base_failed"), width)
-    tokens = F.col("word_chars") / F.col("chars_per_token")
+    tokens = F.greatest(F.lit(1), F.col("word_chars")) / F.col("chars_per_token")
     wider = F.sqrt(1 + F.lit(short) / tokens)
     usual = F.lit(True)
     for name in MEASURES:
