@@ -30,7 +30,7 @@ from txnguard.llm.word_hashes import hash_words, words_of
 from txnguard.session import work_path
 
 #: Tokens that a task counts before it sends the counts on.
-CHUNK = 6_000_000
+CHUNK = 2_000_000
 #: The upper bits of the second word split the pairs of a very common first word over four shards.
 SPLIT = 2
 #: Per word: times it comes first in a pair; partners it precedes once, twice, more often; words it follows.

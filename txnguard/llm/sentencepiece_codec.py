@@ -25,7 +25,7 @@ from txnguard.llm.batches import map_batches, texts_of
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Distinct words whose pieces a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 
 
 class CharacterMap:
