@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Distinct words whose hashes a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class _Hashes(dict):
