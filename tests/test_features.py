@@ -78,3 +78,11 @@ def test_ingest_keeps_or_rejects_every_distinct_row(spark, folder):
     distinct = P.distinct_exports(spark, folder).count()
     assert valid.count() + rejected.count() == distinct
     assert valid.join(rejected, P.SPLIT_KEY).count() == 0
+
+
+def test_rows_without_category_pass_the_other_checks(spark, mid_dir):
+    valid = P.ingest_transaction_exports(spark, mid_dir)
+    filled = P.transactions_with_any_category(spark, mid_dir)
+    assert filled.where("category is not null").count() == valid.count()
+    missing = filled.where("category is null")
+    assert {row.split for row in missing.select("split").distinct().collect()} == {"train", "test"}

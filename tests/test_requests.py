@@ -11,12 +11,14 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from txnguard.functions.jsonfields import DECIMAL_TEXT
 from txnguard.operators import replies as R
 from txnguard.operators import requests as Q
 from txnguard.plans import requests as RQ
 
-NUMBER_TEXT = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+NUMBER_TEXT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 class _Bad(ValueError):
@@ -42,7 +44,7 @@ def _loads(text):
 def _number(x, allow_text=True):
     if isinstance(x, Decimal):
         return x
-    if allow_text and isinstance(x, str) and NUMBER_TEXT.match(x):
+    if allow_text and isinstance(x, str) and NUMBER_TEXT.fullmatch(x):
         return Decimal(x)
     return None
 
@@ -212,3 +214,16 @@ def test_latest_verdict_is_latest_valid_reply(spark, data_root, folder):
             assert (g.reply_id, g.fraud, g.probability) == (best.reply_id, best.fraud, best.probability)
         else:
             assert g.reply_id is None
+
+
+def test_number_text_has_no_final_newline(spark):
+    texts = ["12.5", "12.5\n", "300\n", "1e3", " 7"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = {row.text for row in rows.where(F.col("text").rlike(DECIMAL_TEXT)).collect()}
+    assert found == {"12.5", "1e3"}
+
+
+def test_only_white_space_is_blank(spark):
+    texts = ["", " \t\n", "\u3000\u00a0\u0085", "\u200b", "\ufeff", " a "]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert [row[0] for row in rows.select(RQ.is_blank("text")).collect()] == [True, True, True, False, False, False]

@@ -68,10 +68,20 @@ def vote_variants(df: DataFrame, key: Sequence[str] = ("trans_num",)) -> DataFra
                      majority_expr([f"{m}_prediction" for m in ALL_MEMBERS]).alias("vote7"))
 
 
+def with_average(df: DataFrame) -> DataFrame:
+    """Adds the voting members' mean probability as ``average``.
+
+    A column of its own keeps the rounding in ``decision_columns`` short
+    enough for Spark to compile.
+    """
+    return df.withColumn("average", mean_expr([f"{m}_probability" for m in VOTING_MEMBERS]))
+
+
 def decision_columns(threshold: float = 0.5, scale: int = 4) -> list[Column]:
     """Per-model and ensemble fields of the decision record.
 
-    Expects ``<m>_prediction`` and ``<m>_probability`` for the seven models.
+    Expects ``<m>_prediction`` and ``<m>_probability`` for the seven models,
+    and ``average`` from ``with_average``.
     Probabilities are rounded half to even on the stored value; the soft
     vote is taken on the unrounded values.
     """
@@ -80,7 +90,7 @@ def decision_columns(threshold: float = 0.5, scale: int = 4) -> list[Column]:
         out += [F.col(f"{m}_prediction").cast("int").alias(f"{m}_prediction"),
                 round_half_even(F.col(f"{m}_probability"), scale).alias(f"{m}_probability")]
     vote = majority_expr([f"{m}_prediction" for m in VOTING_MEMBERS])
-    mean = mean_expr([f"{m}_probability" for m in VOTING_MEMBERS])
+    mean = F.col("average")
     out += [vote.alias("ensemble_vote_majority"),
             round_half_even(mean, scale).alias("ensemble_probability_avg"),
             (mean >= threshold).cast("int").alias("ensemble_probability_prediction"),
@@ -90,7 +100,7 @@ def decision_columns(threshold: float = 0.5, scale: int = 4) -> list[Column]:
 
 def decision_report(df: DataFrame, key: Sequence[str] = ("trans_num",), threshold: float = 0.5) -> DataFrame:
     """The scoring service's output record for every row."""
-    return df.select(*key, *decision_columns(threshold))
+    return with_average(df).select(*key, *decision_columns(threshold))
 
 
 def label_only_report(df: DataFrame, key: Sequence[str] = ("trans_num",)) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.operators import ensemble, metrics
-from txnguard.operators.common import small_side
 from txnguard.sources.tables import MODEL_MEMBERS, read_table
 
 # Score column of each archived model; the SVM is ranked by its margin.
@@ -162,8 +161,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud precision, recall and AUC of each archived model per merchant channel."""
-    categories = small_side(read_table(spark, data_dir, "txn_categories").select("category", "channel"),
-                            max_rows=100_000)
+    categories = read_table(spark, data_dir, "txn_categories").select("category", "channel")
     scored = labelled_scores(spark, data_dir, with_category=True) \
         .join(categories, "category", "left") \
         .withColumn("channel", F.coalesce(F.col("channel"), F.lit("unknown")))

@@ -19,14 +19,19 @@ def _train(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_train")
 
 
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training export with the columns its files have."""
+    return spark.read.parquet(f"{data_dir}/txn_train.parquet")
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the training export."""
-    return profile.table_shape(_train(spark, data_dir))
+    return profile.table_shape(_stored(spark, data_dir))
 
 
 def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column of the export with its kind, 'numeric' or 'others', in table order."""
-    rows = profile.column_kinds(_train(spark, data_dir))
+    rows = profile.column_kinds(_stored(spark, data_dir))
     return spark.createDataFrame(rows, "position int, column_name string, kind string")
 
 

@@ -72,6 +72,13 @@ def ingest_transaction_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/valid")
 
 
+def transactions_with_any_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of both exports that pass every check but the one for a missing category."""
+    ingest_transaction_exports(spark, data_dir)
+    checked = spark.read.parquet(f"{_memo(spark, data_dir, 'ingest')}/checked")
+    return FT.valid_rows(checked.withColumn("failed_checks", F.array_remove("failed_checks", "null_category")))
+
+
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, repeated, kept and rejected per split, from the last ingest."""
     ingest_transaction_exports(spark, data_dir)
@@ -150,9 +157,11 @@ def apply_alphabetical(model, rows: DataFrame) -> DataFrame:
     job fails naming them, rather than failing inside a task.
     """
     filled = FT.fill_category(rows)
-    unseen = filled.where(~F.col("category").isin(*model.labels)).select("category").distinct().limit(20).collect()
-    if unseen:
-        raise ValueError("values outside the coding: " + ", ".join(repr(r.category) for r in unseen))
+    unseen = filled.where(~F.col("category").isin(*model.labels)).select("category").distinct()
+    count = unseen.count()
+    if count:
+        named = ", ".join(repr(r.category) for r in unseen.orderBy("category").take(20))
+        raise ValueError(f"{count} values outside the coding, such as {named}")
     return model.transform(filled)
 
 

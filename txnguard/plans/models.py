@@ -21,33 +21,29 @@ from pyspark.sql import functions as F
 from txnguard.operators import ensemble, metrics
 from txnguard.operators.boosting import fit_newton_boost
 from txnguard.operators.features import FEATURES
-from txnguard.operators.suite import MEMBERS, ModelBundle, fit_suite
+from txnguard.operators.suite import MEMBERS, PRESETS, ModelBundle, fit_suite
 from txnguard.plans import archive
 from txnguard.plans import features as P
 from txnguard.plans import requests as RQ
 from txnguard.session import work_path
 
-# Boosting rounds of the xgb member inside the suite; the stand-alone
-# booster job defaults to 50.
-SUITE_XGB_ROUNDS = 20
-
 _BUNDLES: dict[tuple, tuple[ModelBundle, str]] = {}
 
 
-def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.ingest_transaction_exports(spark, data_dir).where(F.col("split") == "train")
-
-
-def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.ingest_transaction_exports(spark, data_dir).where(F.col("split") == "test")
+def _rows(spark: SparkSession, data_dir: str, split: str, preset: str = "default") -> DataFrame:
+    """Valid rows of one split; presets that fill a missing category also get the rows without one."""
+    if PRESETS[preset]["fill_missing"]:
+        rows = P.transactions_with_any_category(spark, data_dir)
+    else:
+        rows = P.ingest_transaction_exports(spark, data_dir)
+    return rows.where(F.col("split") == split)
 
 
 def suite_bundle(spark: SparkSession, data_dir: str, preset: str = "default") -> tuple[ModelBundle, str]:
     """The fitted suite and the folder it is saved in; fitted on first use."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), preset)
     if key not in _BUNDLES:
-        train = _training_rows(spark, data_dir)
-        bundle = fit_suite(train, preset=preset, xgb_rounds=SUITE_XGB_ROUNDS)
+        bundle = fit_suite(_rows(spark, data_dir, "train", preset), preset=preset)
         path = work_path(spark, f"bundle-{preset}")
         bundle.save(path)
         _BUNDLES[key] = (bundle, path)
@@ -57,7 +53,7 @@ def suite_bundle(spark: SparkSession, data_dir: str, preset: str = "default") ->
 def _scored_test(spark: SparkSession, data_dir: str, preset: str = "default") -> DataFrame:
     """Prepared test rows (known categories) with every member's scores."""
     bundle, _ = suite_bundle(spark, data_dir, preset)
-    return bundle.score(_test_rows(spark, data_dir), keep=["trans_num", "is_fraud"]).where("scorable")
+    return bundle.score(_rows(spark, data_dir, "test", preset), keep=["trans_num", "is_fraud"]).where("scorable")
 
 
 SUITE_COLUMNS = ["trans_num", "is_fraud",
@@ -219,7 +215,7 @@ REPORT_COLUMNS = ["error", "lr_prediction", "lr_probability", "rf_prediction", "
 def _report(scored: DataFrame, key: list[str], error) -> DataFrame:
     """Decision report of scored rows; the error column says why a row has no scores."""
     decision = ensemble.decision_columns()
-    out = scored.select(*key, error.alias("error"), "scorable", *decision)
+    out = ensemble.with_average(scored).select(*key, error.alias("error"), "scorable", *decision)
     null_when_failed = [F.when(F.col("scorable"), F.col(c)).alias(c) for c in REPORT_COLUMNS[1:]]
     return out.select(*key, "error", *null_when_failed)
 
@@ -231,7 +227,7 @@ def score_transaction_table(spark: SparkSession, data_dir: str, out: str | None
     no scores.
     """
     bundle, _ = suite_bundle(spark, data_dir)
-    scored = bundle.score(_test_rows(spark, data_dir), keep=["trans_num"])
+    scored = bundle.score(_rows(spark, data_dir, "test"), keep=["trans_num"])
     error = F.when(~F.col("scorable"), F.lit("unseen category"))
     report = _report(scored, ["trans_num"], error)
     out = out or work_path(spark, "transaction_report")
@@ -258,7 +254,7 @@ def score_validated_requests(spark: SparkSession, data_dir: str, validated: Data
 def train_scaled_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alternative suite on filled, alphabetically coded, z-scored inputs."""
     bundle, _ = suite_bundle(spark, data_dir, preset="scaled")
-    scored = bundle.score(_test_rows(spark, data_dir), keep=["trans_num"])
+    scored = bundle.score(_rows(spark, data_dir, "test", "scaled"), keep=["trans_num"])
     error = F.when(~F.col("scorable"), F.lit("unseen category"))
     return scored.select("trans_num", error.alias("error"),
                          *[F.col(f"{m}_probability") for m in MEMBERS])
@@ -271,7 +267,7 @@ def reload_and_rescore_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bundle, path = suite_bundle(spark, data_dir)
     reloaded = ModelBundle.load(spark, path)
-    test = _test_rows(spark, data_dir)
+    test = _rows(spark, data_dir, "test")
     first = bundle.score(test, keep=["trans_num"]).where("scorable")
     again = reloaded.score(test, keep=["trans_num"]).where("scorable")
     cols = [c for c in first.columns if c.endswith("_probability") or c.endswith("_prediction")]
