@@ -29,6 +29,12 @@ def test_encoder_equals_the_library_and_covers_every_byte(tokenizer_dir):
         assert ids == encoder.library.encode(text)
         if ids:
             assert starts[0] == 0 and ends[-1] == len(text.encode()) and (starts[1:] == ends[:-1]).all()
+        for piece, start, end in zip(encoder.library.id_to_piece(ids), starts, ends):
+            covered = text.encode()[start:end]
+            if encoder.library.is_byte(encoder.library.piece_to_id(piece)):
+                assert covered == bytes([int(piece[1:-1], 16)])
+            else:
+                assert covered.replace(b" ", "▁".encode()) in (piece.encode(), piece.encode()[3:])
 
 
 def test_normaliser_follows_a_compiled_character_map():

@@ -25,7 +25,7 @@ from txnguard.llm.batches import map_batches, texts_of
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Distinct words whose pieces a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class CharacterMap:
@@ -82,13 +82,15 @@ class Normaliser:
     def normalise(self, text: str) -> tuple[bytes, np.ndarray]:
         """The normalised bytes, and for each (and the end) the offset of its source byte."""
         source = text.encode()
+        if self.plain:
+            return self._with_spaces(source)
         out, origin = bytearray(), []
         squeeze = self.spec.remove_extra_whitespaces
 
-        def put(piece: bytes, at: int) -> None:
+        def put(piece: bytes, at: int, unchanged: bool = False) -> None:
             piece = piece.replace(b" ", self.space)
             out.extend(piece)
-            origin.extend([at] * len(piece))
+            origin.extend(range(at, at + len(piece)) if unchanged else [at] * len(piece))
 
         at, after_space = 0, squeeze
         parts = []
@@ -110,11 +112,20 @@ class Normaliser:
         if self.spec.add_dummy_prefix and not self.as_suffix:
             put(b" ", parts[0][1])
         for piece, start in parts:
-            put(piece, start)
+            put(piece, start, b" " not in piece and source.startswith(piece, start))
         if self.spec.add_dummy_prefix and self.as_suffix:
             put(b" ", end)
         return bytes(out), np.array([*origin, end])
 
+    def _with_spaces(self, source: bytes) -> tuple[bytes, np.ndarray]:
+        """What ``normalise`` returns where only spaces change."""
+        if not source:
+            return b"", np.zeros(1, np.int64)
+        widths = np.where(np.frombuffer(source, np.uint8) == ord(" "), len(self.space), 1)
+        widths[0] += len(self.space)  # the space put in front belongs to the first byte
+        origin = np.repeat(np.arange(len(source) + 1), np.append(widths, 1))
+        return self.space + source.replace(b" ", self.space), origin
+
     def _next(self, source: bytes, at: int) -> tuple[bytes, int]:
         if self.map and (found := self.map.longest(source, at)):
             return found
