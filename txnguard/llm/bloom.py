@@ -53,8 +53,8 @@ class BlockedBloom:
 
         merged = map_batches(keys.select("hash"), schema, start).groupBy("word").agg(F.bit_or("bits").alias("bits"))
         table = np.zeros(blocks * WORDS, np.int64)
-        for row in merged.toLocalIterator():
-            table[row.word] = row.bits
+        words = merged.toArrow()  # no more rows than the filter has words
+        table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
         return cls(table.view(np.uint64))
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
