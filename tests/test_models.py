@@ -63,6 +63,17 @@ def small(data_root):
     return f"{data_root}/sf0.001"
 
 
+def test_one_member_is_fitted_alone(spark, small):
+    M._BUNDLES.clear()
+    tree = M.train_decision_tree(spark, small)
+    (bundle, _), = M._BUNDLES.values()
+    assert bundle.meta["members"] == ["dt"] and "xgb" not in bundle.meta and "svm_sigmoid" not in bundle.meta
+    assert all(r.prediction == int(r.probability > 0.5) for r in tree.collect())
+    assert M.train_mlp(spark, small, scale=False).count() == tree.count()
+    perceptron = M._BUNDLES[(spark.sparkContext.applicationId, small, "mlp", False)][0]
+    assert [s.getFeaturesCol() for s in perceptron.pipeline.stages if hasattr(s, "getLayers")] == ["features"]
+
+
 def test_reloaded_bundle_scores_the_same(spark, small):
     rescored = M.reload_and_rescore_bundle(spark, small)
     assert rescored.count() > 0

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -126,12 +127,12 @@ class ModelBundle:
     def score(self, df: DataFrame, keep: list[str] | tuple[str, ...] | None = None) -> DataFrame:
         """``keep`` columns of ``df`` (all by default), ``scorable`` and every member's outputs."""
         keep = list(df.columns) if keep is None else list(keep)
-        out = self.pipeline.transform(self.model_inputs(df)).select(*keep, "scorable", *member_scores())
+        out = self.pipeline.transform(self.model_inputs(df)).select(*keep, "scorable", *member_scores(self.meta["members"]))
         return out.select(*keep, "scorable", *member_columns(self.meta))
 
 
 def member_columns(meta: dict) -> list[Column]:
-    """Class and fraud probability of each member, null where the row is not scorable.
+    """Class and fraud probability of each fitted member, null where the row is not scorable.
 
     A prediction is 1 exactly when its probability exceeds 0.5; the SVM's
     when its margin exceeds 0, with the probability from its sigmoid.
@@ -139,9 +140,11 @@ def member_columns(meta: dict) -> list[Column]:
     """
     ok = F.col("scorable")
     out = []
-    for m in ("lr", "rf", "gbt", "dt", "mlp", "xgb"):
+    for m in (m for m in MEMBERS if m in meta["members"] and m != "svm"):
         p = F.col(f"{m}_p")
         out += [F.when(ok, (p > 0.5).cast("int")).alias(f"{m}_prediction"), F.when(ok, p).alias(f"{m}_probability")]
+    if "svm" not in meta["members"]:
+        return out
     margin = F.col("svm_m")
     a, b = meta["svm_sigmoid"]
     out += [F.when(ok, (margin > 0).cast("int")).alias("svm_prediction"),
@@ -150,11 +153,14 @@ def member_columns(meta: dict) -> list[Column]:
     return out
 
 
-def member_scores() -> list[Column]:
-    """Each member's raw fraud score, read once from its output vector."""
-    out = [vector_to_array(F.col(f"{m}_prob_v"))[1].alias(f"{m}_p") for m in ("lr", "rf", "gbt", "dt", "mlp")]
-    out.append((F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("xgb_margin")))).alias("xgb_p"))
-    out.append(vector_to_array(F.col("svm_raw"))[1].alias("svm_m"))
+def member_scores(members: Sequence[str] = MEMBERS) -> list[Column]:
+    """Each fitted member's raw fraud score, read once from its output vector."""
+    out = [vector_to_array(F.col(f"{m}_prob_v"))[1].alias(f"{m}_p")
+           for m in ("lr", "rf", "gbt", "dt", "mlp") if m in members]
+    if "xgb" in members:
+        out.append((F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("xgb_margin")))).alias("xgb_p"))
+    if "svm" in members:
+        out.append(vector_to_array(F.col("svm_raw"))[1].alias("svm_m"))
     return out
 
 
@@ -183,16 +189,19 @@ def _members(preset: dict, n: int, features: str, scaled: str, max_bins: int) ->
 
 
 def fit_suite(train: DataFrame, preset: str = "default", members: tuple[str, ...] = MEMBERS,
-              xgb_rounds: int | None = None) -> ModelBundle:
-    """Fits the suite on cleaned training rows.
+              xgb_rounds: int | None = None, scaled_inputs: tuple[str, ...] | None = None) -> ModelBundle:
+    """Fits the named members of the suite on cleaned training rows.
 
     ``train`` needs ``trans_num``, ``category``, the eight numeric inputs
     and ``is_fraud``, one row per transaction. The dictionary and the
     z-score statistics are fitted on these rows only. The SVM is fitted
     without the calibration rows, on which its sigmoid is then fitted.
-    Any fit failure raises.
+    ``scaled_inputs`` names the members that take z-scores, if not those of
+    the preset. Any fit failure raises.
     """
-    settings = PRESETS[preset]
+    settings = dict(PRESETS[preset])
+    if scaled_inputs is not None:
+        settings["scaled_inputs"] = scaled_inputs
     probe = ModelBundle(PipelineModel([]), {"fill_missing": settings["fill_missing"], "labels": [""]})
     base = train.withColumn("category", probe._category())
     indexer = category_indexer(order=settings["category_order"], invalid="error",
@@ -222,22 +231,24 @@ def fit_suite(train: DataFrame, preset: str = "default", members: tuple[str, ...
         for m in ("lr", "rf", "gbt", "dt", "mlp"):
             if m in members:
                 stages.append(estimators[m].fit(prepared))
-        held = calibration_rows(prepared)
-        svm = estimators["svm"].fit(prepared.where(~held))
-        stages.append(svm)
-        margins = svm.transform(prepared.where(held)) \
-            .select(vector_to_array("svm_raw")[1].alias("margin"), "is_fraud")
-        meta["svm_sigmoid"] = fit_sigmoid(margins)
-        xs = settings["xgb"]
-        rounds = xs["rounds"] if xgb_rounds is None else xgb_rounds
-        scaled_xgb = "xgb" in settings["scaled_inputs"]
-        boost = fit_newton_boost(prepared, features="features_z" if scaled_xgb else "features",
-                                 rounds=rounds, max_depth=xs["max_depth"], step=xs["step"],
-                                 reg_lambda=xs["reg_lambda"], max_bins=max(32, len(labels) + 1))
-        stages += boost.stages([f"z_{c}" for c in raw_names] if scaled_xgb else raw_names)
-        meta["xgb"] = {"rounds": boost.rounds, "max_depth": xs["max_depth"], "step_size": xs["step"],
-                       "lambda": xs["reg_lambda"], "base_margin": boost.base_margin,
-                       "train_log_loss": boost.train_log_loss}
+        if "svm" in members:
+            held = calibration_rows(prepared)
+            svm = estimators["svm"].fit(prepared.where(~held))
+            stages.append(svm)
+            margins = svm.transform(prepared.where(held)) \
+                .select(vector_to_array("svm_raw")[1].alias("margin"), "is_fraud")
+            meta["svm_sigmoid"] = fit_sigmoid(margins)
+        if "xgb" in members:
+            xs = settings["xgb"]
+            rounds = xs["rounds"] if xgb_rounds is None else xgb_rounds
+            scaled_xgb = "xgb" in settings["scaled_inputs"]
+            boost = fit_newton_boost(prepared, features="features_z" if scaled_xgb else "features",
+                                     rounds=rounds, max_depth=xs["max_depth"], step=xs["step"],
+                                     reg_lambda=xs["reg_lambda"], max_bins=max(32, len(labels) + 1))
+            stages += boost.stages([f"z_{c}" for c in raw_names] if scaled_xgb else raw_names)
+            meta["xgb"] = {"rounds": boost.rounds, "max_depth": xs["max_depth"], "step_size": xs["step"],
+                           "lambda": xs["reg_lambda"], "base_margin": boost.base_margin,
+                           "train_log_loss": boost.train_log_loss}
         meta["training_rows"] = n
         meta["zscore"] = {c[len(_IN):] if c.startswith(_IN) else c: v for c, v in stats.items()}
     finally:

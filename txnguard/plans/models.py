@@ -1,9 +1,9 @@
 """Training, inspection, evaluation and scoring with the classifier suite.
 
 The suite is fitted once per session, data folder and preset, saved as a
-bundle under the checkpoint folder, and shared by every job here; the
-per-model jobs read their member's columns from the same scored table, so
-their numbers agree with each other and with the bundle. Scoring is one
+bundle under the checkpoint folder, and shared by every job here. A job for
+one model uses the suite's if it is fitted, and else fits that model alone,
+with the same rows, settings and seeds. Scoring is one
 chained transform over one scan; evaluation is one aggregation over the
 scored rows (``operators.metrics``), never a join of per-model tables.
 """
@@ -68,8 +68,21 @@ def train_model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_test(spark, data_dir).select(*SUITE_COLUMNS)
 
 
-def _member(spark: SparkSession, data_dir: str, m: str) -> DataFrame:
-    return _scored_test(spark, data_dir).select(
+def _scored_by(spark: SparkSession, data_dir: str, m: str, scale: bool = True) -> DataFrame:
+    """Prepared test rows scored by one member: the fitted suite's if there is one, else fitted alone."""
+    root = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = (*root, "default") if scale and (*root, "default") in _BUNDLES else (*root, m, scale)
+    if key not in _BUNDLES:
+        bundle = fit_suite(_rows(spark, data_dir, "train"), members=(m,), scaled_inputs=None if scale else ())
+        path = work_path(spark, f"bundle-{m}")
+        bundle.save(path)
+        _BUNDLES[key] = (bundle, path)
+    bundle, _ = _BUNDLES[key]
+    return bundle.score(_rows(spark, data_dir, "test"), keep=["trans_num", "is_fraud"]).where("scorable")
+
+
+def _member(spark: SparkSession, data_dir: str, m: str, scale: bool = True) -> DataFrame:
+    return _scored_by(spark, data_dir, m, scale).select(
         "trans_num", "is_fraud", F.col(f"{m}_prediction").alias("prediction"),
         F.col(f"{m}_probability").alias("probability"))
 
@@ -94,20 +107,20 @@ def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return _member(spark, data_dir, "dt")
 
 
-def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """9-10-5-2 perceptron scores (standardised inputs) of the test rows."""
-    return _member(spark, data_dir, "mlp")
+def train_mlp(spark: SparkSession, data_dir: str, scale: bool = True) -> DataFrame:
+    """9-10-5-2 perceptron scores of the test rows, from standardised or (``scale`` false) raw inputs."""
+    return _member(spark, data_dir, "mlp", scale)
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM margin and class of the test rows."""
-    return _scored_test(spark, data_dir).select(
+    return _scored_by(spark, data_dir, "svm").select(
         "trans_num", "is_fraud", F.col("svm_prediction").alias("prediction"), F.col("svm_margin").alias("margin"))
 
 
 def calibrate_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """SVM margin and its calibrated fraud probability per test row."""
-    return _scored_test(spark, data_dir).select(
+    return _scored_by(spark, data_dir, "svm").select(
         "trans_num", F.col("svm_margin").alias("margin"), F.col("svm_probability").alias("probability"))
 
 
@@ -158,7 +171,7 @@ def _summary_rows(bundle: ModelBundle) -> list[tuple[str, str, str]]:
     xgb = bundle.meta["xgb"]
 
     def num(v):
-        return repr(float(v)) if isinstance(v, float) else str(v)
+        return str(int(v)) if isinstance(v, float) and v.is_integer() else str(v)
 
     rows = [("rf", "num_trees", num(rf.getNumTrees)), ("rf", "max_depth", num(rf.getMaxDepth())),
             ("rf", "max_bins", num(rf.getMaxBins())), ("rf", "total_nodes", num(rf.totalNumNodes)),
