@@ -155,3 +155,20 @@ def test_quality_keeps_usual_texts(docs, texts):
         assert not (found[n].kept and found[n].base_failed)
         assert found[n].base_failed or found[n].kept or n >= 25
     assert docs.where(F.col("text") == "one").count() == 1 and found[texts.index("one")].base_failed
+
+
+@pytest.mark.parametrize("changed", [False, True])
+def test_copies_do_not_move_the_quality_bands(spark, changed):
+    # Made-up prose in two languages; a third of all rows are copies or near copies of one text in the smaller one.
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("aeinrst", k=rng.randint(1, 8))) for _ in range(400)]
+    rows = [(n, " ".join(rng.choices(vocabulary, k=rng.randint(60, 300))), "x" if n % 5 else "y") for n in range(200)]
+    words = rows[0][1].split()
+    copies = []
+    for n in range(200, 300):
+        if changed:
+            words[rng.randrange(len(words))] = rng.choice(vocabulary)
+        copies.append((n, " ".join(words), "y"))
+    kept = [{row.doc_id for row in quality.judge_quality(spark.createDataFrame(
+        table, "doc_id long, text string, lang string")).where("kept").collect()} for table in (rows, rows + copies)]
+    assert len(kept[0]) > 190 and kept[0] <= kept[1]

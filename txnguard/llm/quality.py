@@ -3,7 +3,8 @@
 Ordinary text in a language has a typical number of characters per token, few
 characters that fall back to bytes, and a typical spread of tokens. Each
 language's rejection bands are taken from all of its own documents, so no
-limits have to be set by hand for a new language or script.
+limits have to be set by hand for a new language or script. Copies and near
+copies of a text count once there, however many there are.
 """
 
 from __future__ import annotations
@@ -57,6 +58,15 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def sketch(ids: list[int]) -> int:
+    """The least hash of eight tokens in a row: equal for copies, and mostly for near copies."""
+    tokens = np.zeros(max(len(ids), WINDOW), np.uint64)
+    tokens[:len(ids)] = ids
+    n = len(tokens) - WINDOW + 1
+    hashes = sum(tokens[k:k + n] * _POWERS[k] for k in range(WINDOW))
+    return ((hashes ^ hashes >> np.uint64(29)) * _POWERS[1]).min().view(np.int64).item()
+
+
 def _fit(text: str, ids: list[int], is_byte: np.ndarray) -> tuple[float, float, float] | tuple[None, None, None]:
     """Characters per token, share of byte tokens, and token entropy over that of as many different tokens."""
     if not ids:
@@ -71,11 +81,11 @@ def measure(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Word, line and symbol counts of every text, and how the vocabulary fits it.
 
     Per row of ``docs``: doc_id, lang, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words and the three measures. Null texts have no
-    words; measures are null where there are no tokens.
+    n_dup_lines, n_repeat_words, sketch and the three measures. Null texts have
+    no words; measures are null where there are no tokens.
     """
     path = model or default_model()
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "sketch")
     schema = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), *((name, pa.int64()) for name in counts),
                         *((name, pa.float64()) for name in MEASURES)])
 
@@ -88,7 +98,7 @@ def measure(docs: DataFrame, model: str | None = None) -> DataFrame:
             for text, ids in zip(texts, encoder.ids(texts)):
                 words = text.encode().split()  # of bytes: at ASCII white space only
                 rows.append((len(words), len(text) - sum(map(text.count, WHITE)), sum(map(text.count, SYMBOLS)),
-                             repeated_lines(text), repeated_words(words), *_fit(text, ids, encoder.is_byte)))
+                             repeated_lines(text), repeated_words(words), sketch(ids), *_fit(text, ids, encoder.is_byte)))
             columns = dict(zip((*counts, *MEASURES), zip(*rows)))
             return {"doc_id": batch.column("doc_id"), "lang": batch.column("lang"), **columns}
         return work
@@ -99,15 +109,19 @@ def measure(docs: DataFrame, model: str | None = None) -> DataFrame:
 def rejection_bands(measures: DataFrame, width: float = 3.0) -> DataFrame:
     """Per language, the lowest and highest usual value of each measure.
 
-    A band reaches ``width`` interquartile ranges beyond the quartiles of all
-    the language's rows, so a few bad documents don't move it.
+    A band reaches ``width`` interquartile ranges beyond the quartiles of the
+    language's distinct texts, so neither a few bad documents nor many copies
+    of one move it. A range counts as no less than somewhat under that of
+    ordinary prose, so texts that are much alike can't close a band.
     """
+    texts = measures.groupBy("lang", "sketch").agg(*(F.min(name).alias(name) for name in MEASURES))
     quartiles = [F.percentile_approx(name, [0.25, 0.75], 10_000).alias(name) for name in MEASURES]
     low, high = (lambda c: F.col(c)[0]), (lambda c: F.col(c)[1])
-    return measures.groupBy("lang").agg(*quartiles).select(
+    least = dict(zip(MEASURES, (high("chars_per_token") * 0.02, F.lit(0.004), F.lit(0.08))))
+    return texts.groupBy("lang").agg(*quartiles).select(
         F.col("lang").alias("band_lang"),
         *(low(c).alias(f"{c}_low") for c in MEASURES), *(high(c).alias(f"{c}_high") for c in MEASURES),
-        *(((high(c) - low(c)) * width).alias(f"{c}_slack") for c in MEASURES))
+        *((F.greatest(high(c) - low(c), least[c]) * width).alias(f"{c}_slack") for c in MEASURES))
 
 
 def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30, width: float = 3.0,
