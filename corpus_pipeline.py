@@ -30,8 +30,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group that shares four fifths of its five-word shingles."""
-    return _only(docs, group_near_duplicates(docs, size=5, percent=80).where("kept"))
+    """Keeps the first document of each group that shares four fifths of its five-word shingles.
+
+    Of rows with the same id and text, one stays.
+    """
+    kept = _only(docs, group_near_duplicates(docs, size=5, percent=80).where("kept"))
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,12 +43,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     ``n_chars`` is counted anew. All documents stay, also those with no text left.
     """
-    kept = remove_repeats(docs).select("doc_id", F.expr("try_validate_utf8(cast(kept as string))").alias("whole"), "kept")
+    row = F.struct(*(name for name in docs.columns if name != "text")).alias("row")
+    kept = remove_repeats(docs.select("doc_id", "text", row), carried="row").select(
+        "row", F.expr("try_validate_utf8(cast(kept as string))").alias("whole"), "kept")
     text = F.coalesce("whole", F.regexp_replace(F.expr("make_valid_utf8(cast(kept as string))"), "�", ""))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    rest = docs.drop("text")
-    return (rest.join(kept, "doc_id").withColumns({name: new[name] for name in new if name in docs.columns})
-            .select(*docs.columns))
+    return kept.select(*((new[name] if name in new else F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

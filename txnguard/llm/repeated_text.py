@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from txnguard.llm.batches import map_batches, slices, texts_of
 from txnguard.llm.blocks import BLOCKS, from_blocks, to_blocks
@@ -216,7 +216,7 @@ def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 100, carried: str | None = None) -> DataFrame:
     """Cuts every byte of repeated text, except where it occurs first.
 
     A byte goes if it lies in a string of ``window`` bytes that also starts
@@ -226,15 +226,18 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     (the remaining bytes, which may start inside a character), one row per
     row of ``docs``. Null texts are empty. doc_id should be unique; rows that
     repeat wholly count as one document, and a row without id stays as it is.
+    ``carried`` names one more column of ``docs`` to return with each row.
     """
     found = find_repeats(docs, window)
     listed = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.select("doc_id", "text").withColumn(
+    more = [carried] if carried else []
+    rows = docs.select("doc_id", "text", *more).withColumn(
         "cut", F.coalesce(may_be_in(F.col("doc_id"), found.select("doc_id").distinct()), F.lit(False)))
     both = (rows.where("cut").join(listed, "doc_id", "left").drop("cut")
             .unionByName(rows.where("not cut").drop("cut"), allowMissingColumns=True))
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
-                        ("n_spans", pa.int64()), ("kept", pa.binary())])
+                        ("n_spans", pa.int64()), ("kept", pa.binary()),
+                        *((name, to_arrow_type(docs.schema[name].dataType)) for name in more)])
 
     def start():
         def cut(batch):
@@ -244,7 +247,8 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
                 edges = [0, *(edge for span in spans for edge in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((len(data), len(data) - len(kept), len(spans), kept))
-            return {"doc_id": batch.column("doc_id"), **dict(zip(schema.names[1:], zip(*rows)))}
+            return {"doc_id": batch.column("doc_id"), **dict(zip(schema.names[1:], zip(*rows))),
+                    **{name: batch.column(name) for name in more}}
         return cut
 
     return map_batches(both, schema, start)
