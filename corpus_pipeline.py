@@ -1,7 +1,8 @@
 """A corpus pipeline: from raw documents to encoded, clean and distinct ones.
 
 Each stage is a function of (spark, docs, data_dir) that works on what the
-stage before it kept. All but the last return the columns of ``docs``; ``run``
+stage before it kept. All but the last return the columns of ``docs``, and
+documents without an id are treated like others, as the last ones; ``run``
 writes each stage's result to the shared checkpoint folder and reads it again,
 so a lost executor costs one stage at most.
 """
@@ -19,14 +20,22 @@ from txnguard.llm.sentencepiece_codec import encode_texts
 from txnguard.session import work_path
 
 
+def _with_ids(docs: DataFrame) -> DataFrame:
+    """The documents with an id for those that have none: a hash of text and language, above all usual ids."""
+    made = F.shiftrightunsigned(F.xxhash64("text", "lang"), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose id is in ``wanted``, with their own columns."""
-    return docs.join(wanted.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The documents whose id, given or made, is in ``wanted``, with their own columns."""
+    rows = _with_ids(docs.withColumn("given_id", F.col("doc_id")))
+    return (rows.join(wanted.select("doc_id"), "doc_id", "left_semi")
+            .withColumn("doc_id", F.col("given_id")).select(*docs.columns))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that are too short, repetitive, or unusual for their language."""
-    return _only(docs, judge_quality(docs).where("kept"))
+    return _only(docs, judge_quality(_with_ids(docs)).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Of rows with the same id and text, one stays.
     """
-    kept = _only(docs, group_near_duplicates(docs, size=5, percent=80).where("kept"))
+    kept = _only(docs, group_near_duplicates(_with_ids(docs), size=5, percent=80).where("kept"))
     return kept.dropDuplicates(["doc_id", "text"])
 
 
@@ -43,8 +52,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     ``n_chars`` is counted anew. All documents stay, also those with no text left.
     """
-    row = F.struct(*(name for name in docs.columns if name != "text")).alias("row")
-    kept = remove_repeats(docs.select("doc_id", "text", row), carried="row").select(
+    row = F.struct(*(name for name in docs.columns if name != "text"))
+    rows = _with_ids(docs.withColumn("row", row)).select("doc_id", "text", "row")
+    kept = remove_repeats(rows, carried="row").select(
         "row", F.expr("try_validate_utf8(cast(kept as string))").alias("whole"), "kept")
     text = F.coalesce("whole", F.regexp_replace(F.expr("make_valid_utf8(cast(kept as string))"), "�", ""))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
@@ -54,7 +64,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents of which benchmark passages make up a twentieth or more."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _only(docs, judge_contamination(docs, items).where("not contaminated"))
+    return _only(docs, judge_contamination(_with_ids(docs), items).where("not contaminated"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

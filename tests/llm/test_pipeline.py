@@ -31,3 +31,17 @@ def test_cutting_passages_does_not_multiply_repeated_rows(spark, rows):
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
     assert cut.schema.names == docs.schema.names
     assert sorted(map(tuple, cut.collect())) == sorted(rows + rows[:3] * 3) + [(50, "new ", "x", None, 4)]
+
+
+def test_documents_without_id_are_judged_like_others(spark, rows, tmp_path):
+    passage = rows[1][1][:150]
+    without = [(None, *row[1:]) for row in rows[30:]]
+    copy, later = (None, *rows[0][1:]), (None, "new " + passage, "x", None, 154)
+    docs = spark.createDataFrame([*rows[:30], *without, copy, later], SCHEMA)
+    spark.createDataFrame([(1, "never seen here")], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+    found = [tuple(row) for row in docs.collect()]
+    assert sorted(row[3] or "" for row in found) == sorted(["", *(row[3] for row in rows)])
+    assert sum(row[0] is None for row in found) == 11 and (None, "new ", "x", None, 4) in found
