@@ -65,6 +65,25 @@ def test_main_text_leaves_furniture_out():
     assert html_text.main_text("plain words") == "plain words"
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "with-sidebar", "no-sidebar", "sidebar", "page modal"])
+def test_main_text_keeps_articles_in_wrappers_named_after_furniture(name):
+    # Made-up pages.
+    article = """<div class="entry-header"><h1>Title</h1></div><p>Long text goes on and on, with many words in it.</p>
+      <div class="related-posts"><article>Another page</article></div>"""
+    wanted = "Title\n\nLong text goes on and on, with many words in it."
+    for tag in ("article", "main"):
+        page = f"""<body><div class="{name}"><{tag}>{article}</{tag}><div class="sidebar-left">Side</div></div>
+          <div id="comments"><article class="comment-body">A reader's long answer to all of this text.</article></div>"""
+        assert html_text.main_text(page) == wanted
+
+
+@pytest.mark.parametrize("name", ["ad-slot", "site-header", "main-menu", "cookie-banner", "x social-share", "nav_links"])
+def test_main_text_leaves_out_compound_names_of_furniture(name):
+    # A made-up page.
+    page = f'<body><div class="{name}">Much text that no reader came for.</div><div><p>The text they came for.</p></div>'
+    assert html_text.main_text(page) == "The text they came for."
+
+
 def test_repeated_words_and_lines():
     words = [b"%d" % n for n in range(20)]
     assert quality.repeated_words(words) == 0

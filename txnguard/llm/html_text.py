@@ -28,12 +28,20 @@ DROPPED = {"head", "title", "script", "style", "noscript", "template", "nav", "f
            "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
 #: Elements that open a region of their own.
 REGIONS = {"body", "article", "main", "section", "div", "td"}
-#: Words in a class, id or role that mark page furniture, adverts, notices and reader comments.
+#: Names in a class, id or role that mark page furniture, adverts, notices and reader comments. A whole name counts, with
+#: words for its place or form: ``sidebar-left`` does, but not ``with-sidebar`` or ``entry-header``.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|overlay|"
-    r"nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar|widget\w*|related|recommend\w*|share|sharing|social|"
+    r"(?<!\S)(?:(?:site|global|top|bottom|left|right|main|primary|secondary|mobile|footer|header|post|page)[_-]+)*"
+    r"(?:(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notices?|popup|modal|overlay|"
+    r"nav[a-z]*|menu[a-z]*|breadcrumbs?|footer|sidebar|widget[a-z]*|related|recommend[a-z]*|share|sharing|social|"
     r"comments?|replies|disqus|subscribe|newsletter|signup|login|search|pagination|pager|contentinfo|complementary|"
-    r"navigation|skip)(?:$|[\s_-])", re.I)
+    r"skip)|(?<!post-)(?<!post_)(?<!page-)(?<!page_)(?P<top>header|masthead))"
+    r"(?:[_-]+(?:ads?|banner|consent|notice|popup|nav|menu|widget|share|top|bottom|left|right|primary|secondary|bar|box|"
+    r"block|slot|unit|area|list|links?|icons?|items?|buttons?|form|posts?|articles?|signup|\d+))*(?!\S)", re.I)
+#: Furniture that has articles of its own: those of readers and of other pages.
+OTHERS = re.compile(r"comment|repl|disqus|related|recommend|sponsor|promo|advert|(?<![a-z])ads?(?![a-z])", re.I)
+#: Whether text is dropped: not, until an article opens, or wholly.
+KEPT, UNTIL_ARTICLE, WHOLLY = range(3)
 
 
 class PageLines(HTMLParser):
@@ -42,12 +50,12 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, int, bool]] = []  # block elements: name, region, dropped
+        self.open: list[tuple[str, int, int]] = []  # block elements: name, region, dropped
         self.parts: list[str] = []
         self.tags = self.regions = 0
 
-    def _state(self) -> tuple[int, bool]:
-        return self.open[-1][1:] if self.open else (0, False)
+    def _state(self) -> tuple[int, int]:
+        return self.open[-1][1:] if self.open else (0, KEPT)
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -60,7 +68,7 @@ class PageLines(HTMLParser):
             self.tags += 1
             if tag == "br":
                 self.parts.append(" ")
-            if tag in VOID or tag not in ("span", "a") or not _is_furniture(attrs):
+            if tag in VOID or tag not in ("span", "a") or not _furniture(attrs, False):
                 return
         self._end_line()
         self.tags += 1
@@ -69,9 +77,13 @@ class PageLines(HTMLParser):
         region, dropped = self._state()
         within = any(name in ("article", "main") for name, *_ in self.open)
         if tag == "body" and dropped and all(name in ("html", "head", "title") for name, *_ in self.open):
-            dropped = False  # the head was never closed
-        dropped = dropped or tag in DROPPED or (tag == "header" and not within) or (
-            tag not in ("html", "body", "article", "main") and _is_furniture(attrs))
+            dropped = KEPT  # the head was never closed
+        if tag in DROPPED or (tag == "header" and not within):
+            dropped = WHOLLY
+        elif tag in ("article", "main"):
+            dropped = KEPT if dropped == UNTIL_ARTICLE else dropped
+        elif tag not in ("html", "body"):
+            dropped = max(dropped, _furniture(attrs, within))
         if tag in REGIONS and not within:
             self.regions += 1
             region = self.regions
@@ -101,8 +113,13 @@ class PageLines(HTMLParser):
         self._end_line()
 
 
-def _is_furniture(attrs) -> bool:
-    return any(value and name in ("class", "id", "role") and FURNITURE.search(value) for name, value in attrs)
+def _furniture(attrs, within: bool) -> int:
+    """How an element's names drop its text; ``within`` an article, a header holds its title."""
+    found = [match for name, value in attrs if value and name in ("class", "id", "role")
+             for match in FURNITURE.finditer(value) if not (within and match["top"])]
+    if not found:
+        return KEPT
+    return WHOLLY if within or any(OTHERS.search(match[0]) for match in found) else UNTIL_ARTICLE
 
 
 def smooth(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
