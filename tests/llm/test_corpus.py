@@ -67,6 +67,14 @@ def test_near_duplicates_equal_all_pairs(docs, texts, size):
         assert (found[n].n_shingles, found[n].component_id, found[n].kept) == (len(sets[n]), group[n], group[n] == n)
 
 
+def test_near_duplicates_finds_pairs_of_lower_similarity(spark):
+    # Made-up pairs that share 70 of 130 words.
+    rows = [(2 * n + k, " ".join(f"w{n}x{word}" for word in range(30 * k, 30 * k + 100))) for n in range(20) for k in (0, 1)]
+    found = by_id(near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 50))
+    assert [found[n].component_id for n in range(40)] == [n - n % 2 for n in range(40)]
+    assert (near_duplicates.band_rows(80), near_duplicates.least_equal_bits(80)) == (5, 150)
+
+
 def test_repeats_equal_a_scan_of_all_windows(docs, texts):
     seen, found = set(), by_id(repeated_text.remove_repeats(docs))
     for n, text in enumerate(texts):

@@ -14,6 +14,8 @@ no link between groups.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,13 +27,27 @@ from txnguard.llm.components import connected_components
 from txnguard.llm.word_hashes import hash_words, words_of
 from txnguard.session import work_path
 
-#: 40 bands of 5 coordinates miss a pair of similarity 0.8 with a chance of 1 in 8 million.
-BANDS, ROWS = 40, 5
-#: Coordinates also give one bit each, in three 64-bit words; pairs with fewer equal bits are dropped.
-#: A pair of similarity 0.8 has 173 equal bits on average, with a standard deviation of 4.2.
-BIT_WORDS, EQUAL_BITS = 3, 150
-_TURNS = np.arange(BANDS * ROWS, dtype=np.uint32)
-_ODD = np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, 65, dtype=np.uint64)
+#: Coordinates of a signature, and the chance to miss a pair of just the wanted similarity that bands may have.
+COORDINATES, MISSED = 200, 2e-7
+#: Coordinates also give one bit each, in three 64-bit words; pairs with too few equal bits are dropped.
+BIT_WORDS = 3
+_TURNS = np.arange(COORDINATES, dtype=np.uint32)
+_ODD = np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, COORDINATES + 1, dtype=np.uint64)
+
+
+def band_rows(percent: int) -> int:
+    """The most coordinates a band can have to find pairs of this similarity: 5 for 80, in 40 bands."""
+    fit = [rows for rows in range(1, COORDINATES + 1)
+           if (1 - (percent / 100) ** rows) ** (COORDINATES // rows) < MISSED]
+    if not fit:
+        raise ValueError(f"signatures are too short to find pairs of {percent} percent")
+    return max(fit)
+
+
+def least_equal_bits(percent: int) -> int:
+    """5.5 standard deviations under the mean of pairs of this similarity: 150 for 80."""
+    bits, equal = 64 * BIT_WORDS, (1 + percent / 100) / 2
+    return round(bits * equal - 5.5 * math.sqrt(bits * equal * (1 - equal)))
 
 
 def shingles_of(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
@@ -68,8 +84,10 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def sign(docs: DataFrame, size: int) -> DataFrame:
+def sign(docs: DataFrame, size: int, percent: int = 80) -> DataFrame:
     """Per row: doc_id, n_shingles, two hashes of the whole set, the band keys and the bits."""
+    width = band_rows(percent)
+    bands = COORDINATES // width
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
                         ("set_b", pa.int64()), ("bands", pa.list_(pa.int64())),
                         *((f"bits_{k}", pa.int64()) for k in range(BIT_WORDS))])
@@ -83,7 +101,7 @@ def sign(docs: DataFrame, size: int) -> DataFrame:
                     rows.append((0, 0, 0, [], *[0] * BIT_WORDS))
                     continue
                 coordinates = signature(shingles)
-                keys = (coordinates.reshape(BANDS, ROWS) * _ODD[:ROWS]).sum(axis=1) + _ODD[:BANDS]
+                keys = (coordinates[:bands * width].reshape(bands, width) * _ODD[:width]).sum(axis=1) + _ODD[:bands]
                 # The lowest bits of products say little; the eleventh is well mixed.
                 bits = np.packbits((coordinates[:64 * BIT_WORDS] >> np.uint32(10)).astype(np.uint8) & 1).view(np.int64)
                 mixed = (shingles ^ shingles >> np.uint64(29)) * _ODD[7]
@@ -100,7 +118,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     equal = sum((F.lit(64) - F.bit_count(F.col(f"{a}.bits_{k}").bitwiseXOR(F.col(f"{b}.bits_{k}"))).cast("int")
                  for k in range(BIT_WORDS)), F.lit(0))
     few, many = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    return (few * 100 >= many * percent) & (equal >= EQUAL_BITS)
+    return (few * 100 >= many * percent) & (equal >= least_equal_bits(percent))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -144,7 +162,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     """
     spark = docs.sparkSession
     path = work_path(spark, "signatures")
-    sign(docs, size).write.parquet(path)
+    sign(docs, size, percent).write.parquet(path)
     signed = spark.read.parquet(path)
     classes = (signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                .agg(F.min("doc_id").alias("member")))
