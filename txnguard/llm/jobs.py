@@ -1,7 +1,7 @@
 """Corpus jobs over a data folder: each reads its whole table and returns one row per row.
 
-Tables: ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html) and
-``benchmark`` (item_id, text). Tokeniser files are those in the folder that
+Tables: ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Tokeniser files are those in the folder that
 the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import (decontamination, html_text, language_model, near_duplicates, quality, repeated_text,
-                          sentencepiece_codec, sharding, token_counts, url_filter)
+from txnguard.llm import (decontamination, html_text, language_model, multi_index, near_duplicates, quality,
+                          repeated_text, sentencepiece_codec, sharding, token_counts, url_filter)
 
 #: Listed hosts with all their subdomains, and the paths that start so.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -81,3 +81,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable every document is under a language model trained on six sevenths of them."""
     return language_model.score_with_own_model(_table(spark, data_dir, "documents")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def find_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to each twentieth one."""
+    return multi_index.find_nearest(_table(spark, data_dir, "embeddings"), every=20, top=20)
