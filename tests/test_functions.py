@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnguard.functions import jsonfields as J
 from txnguard.functions.rounding import round_half_even
 from txnguard.functions.text import shortest_double_text
 from txnguard.functions.timeparse import parse_export_time
@@ -55,3 +56,12 @@ def test_parse_export_time_strict(spark):
     df = spark.createDataFrame([(s,) for s in rows], "s string")
     got = [r.t for r in df.select(F.unix_seconds(parse_export_time("s")).alias("t")).collect()]
     assert got == [1672535732, None, None, None, None, None, None, None, None, 1709251199]
+
+
+def test_whole_numbers_are_judged_by_their_digits(spark):
+    cases = {"5": 5, "5.0": 5, "-12.50e1": -125, "1200e-2": 12, "0e-30": 0, "0.000": 0, "1e3": 1000, "5.5": None, "1e-19": None,
+             "5.0000000000000000001": None, "125e-2": None, "1e99": None, '"1e-99999999999"': None, '"7.0"': 7,
+             '"7.00000000000000000000000000000000000000000000000001"': None, '"x"': None, "null": None}
+    rows = spark.createDataFrame([(text,) for text in cases], "text string")
+    found = rows.select("text", J.whole_field(J.parse_single_json("text")).alias("whole")).collect()
+    assert {row.text: row.whole for row in found} == cases

@@ -62,10 +62,20 @@ def double_field(v: Column, allow_text: bool = True) -> Column:
     return number_text(v, allow_text).try_cast("double")
 
 
+def _has_zero_fraction(text: Column) -> Column:
+    """Whether decimal text stands for a whole number, judged by its digits: a cast would round tiny fractions."""
+    part = lambda group: F.regexp_extract(text, r"^[+-]?([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z", group)
+    fraction = F.rtrim(part(2), F.lit("0"))
+    digits = F.concat(part(1), fraction)
+    last = F.rtrim(digits, F.lit("0"))
+    exponent = F.coalesce(F.nullif(part(3), F.lit("")), F.lit("0")).try_cast("int")
+    return (last == "") | (F.length(fraction) - exponent <= F.length(digits) - F.length(last))
+
+
 def whole_field(v: Column, allow_text: bool = True) -> Column:
     """Bigint of a number with a zero fraction (12.0 is 12; 12.5 is null)."""
-    exact = number_text(v, allow_text).try_cast("decimal(38,18)")
-    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    text = number_text(v, allow_text)
+    return F.when(_has_zero_fraction(text), text.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def string_field(v: Column) -> Column:

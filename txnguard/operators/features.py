@@ -24,10 +24,6 @@ FEATURES = ("amt", "lat", "long", "city_pop", "unix_time", "merch_lat", "merch_l
 REQUIRED = ("amt", "lat", "long", "city_pop", "unix_time", "merch_lat", "merch_long",
             "category", "is_fraud")
 
-# Identifying columns removed before modelling.
-IDENTIFIERS = ("_c0", "trans_date_trans_time", "cc_num", "merchant", "first", "last", "gender",
-               "street", "city", "state", "zip", "job", "dob", "trans_num")
-
 UNKNOWN_CATEGORY = "unknown"
 
 
@@ -49,7 +45,8 @@ def failed_checks() -> Column:
 
 def checked_exports(train: DataFrame, test: DataFrame) -> DataFrame:
     """Both exports, one row per (split, trans_num), with the failed checks of each row."""
-    both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")),
+                                                                 allowMissingColumns=True)
     return with_event_time(both.dropDuplicates(["split", "trans_num"])) \
         .withColumn("failed_checks", failed_checks())
 
@@ -59,6 +56,11 @@ VALID_COLUMNS = ("split", "trans_num", "txn_id", "event_time", "trans_date_ts",
                  "state", "is_fraud")
 
 
+# Columns of an export that the checks and the typed layout read.
+NEEDED = ("_c0", "trans_date_trans_time", *(c for c in VALID_COLUMNS
+                                            if c not in ("split", "txn_id", "event_time", "trans_date_ts")))
+
+
 def valid_rows(checked: DataFrame) -> DataFrame:
     """Rows that pass every check, in the typed layout used downstream."""
     return checked.where(F.size("failed_checks") == 0) \

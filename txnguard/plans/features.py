@@ -15,19 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.operators import features as FT
-from txnguard.session import work_path
-from txnguard.sources.tables import read_table
+from txnguard.session import source_state, work_path
+from txnguard.sources.tables import read_table, read_transactions, table_path
 
 SPLIT_KEY = ["split", "trans_num"]
 _WRITTEN: dict[tuple, str] = {}
 
 
+def exports_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Names the session and the present state of both exports; results kept under it never outlive them."""
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"),
+            *(source_state(spark, table_path(data_dir, name)) for name in ("txn_train", "txn_test")))
+
+
 def _memo(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    return _WRITTEN.get((spark.sparkContext.applicationId, data_dir.rstrip("/"), name))
+    return _WRITTEN.get((*exports_key(spark, data_dir), name))
 
 
 def _remember(spark: SparkSession, data_dir: str, name: str, path: str) -> str:
-    _WRITTEN[(spark.sparkContext.applicationId, data_dir.rstrip("/"), name)] = path
+    _WRITTEN[(*exports_key(spark, data_dir), name)] = path
     return path
 
 
@@ -42,25 +48,20 @@ def distinct_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropDuplicates(SPLIT_KEY)
 
 
-def ingest_transaction_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed valid rows of both exports; rejected rows are written aside with reasons.
+def write_ingest(spark: SparkSession, train: DataFrame, test: DataFrame) -> str:
+    """Checks both exports and writes the results under one fresh folder, which it returns.
 
-    Writes ``valid``, ``rejected`` and ``report`` (rows read, repeated, kept
-    and rejected per split) under one fresh folder and returns the valid
-    table as read back from disk.
+    ``valid`` holds the typed valid rows, ``rejected`` each other row once with
+    the names of its failed checks, and ``report`` the rows read, repeated, kept
+    and rejected per split. ``checked`` holds all distinct rows with their checks.
     """
-    done = _memo(spark, data_dir, "ingest")
-    if done:
-        return spark.read.parquet(f"{done}/valid")
     out = work_path(spark, "ingest")
-    train, test = raw_exports(spark, data_dir)
-    checked = FT.checked_exports(train, test)
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    FT.checked_exports(train, test).write.mode("overwrite").parquet(f"{out}/checked")
     written = spark.read.parquet(f"{out}/checked")
     FT.valid_rows(written).write.mode("overwrite").parquet(f"{out}/valid")
     FT.rejected_rows(written).write.mode("overwrite").parquet(f"{out}/rejected")
-    read = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test"))) \
-        .groupBy("split").agg(F.count(F.lit(1)).alias("rows_read"))
+    read = train.select(F.lit("train").alias("split")).union(test.select(F.lit("test").alias("split"))).groupBy("split") \
+        .agg(F.count(F.lit(1)).alias("rows_read"))
     kept = written.groupBy("split").agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum((F.size("failed_checks") == 0).cast("long")).alias("rows_kept"),
@@ -68,8 +69,25 @@ def ingest_transaction_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     read.join(kept, "split").select(
         "split", "rows_read", (F.col("rows_read") - F.col("distinct_rows")).alias("rows_repeated"),
         "rows_kept", "rows_rejected").write.mode("overwrite").parquet(f"{out}/report")
-    _remember(spark, data_dir, "ingest", out)
-    return spark.read.parquet(f"{out}/valid")
+    return out
+
+
+def ingest_transaction_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed valid rows of both exports, as written by ``write_ingest`` and read back from disk."""
+    done = _memo(spark, data_dir, "ingest")
+    if not done:
+        done = _remember(spark, data_dir, "ingest", write_ingest(spark, *raw_exports(spark, data_dir)))
+    return spark.read.parquet(f"{done}/valid")
+
+
+def ingest_csv_exports(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """Typed valid rows of two exports in headed CSV files, checked and written in the same way.
+
+    Columns are matched by header name. Those that the checks and the typed
+    table need must be there; others are kept for rejected rows if all files have them.
+    """
+    exports = (read_transactions(spark, path, "csv", FT.NEEDED) for path in (train_path, test_path))
+    return spark.read.parquet(f"{write_ingest(spark, *exports)}/valid")
 
 
 def transactions_with_any_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one written table."""
     return f"{checkpoint_root(spark)}/txnguard/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def source_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Size, number of files and time of the last change of a table's file or folder.
+
+    Results kept for later jobs carry it, so that changed data is read anew.
+    """
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    total = files.getContentSummary(where)
+    return total.getLength(), total.getFileCount(), files.getFileStatus(where).getModificationTime()

@@ -7,10 +7,13 @@ silently changing the results.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from txnguard.session import use_utc
+from txnguard.sources.csv_exports import read_headed_csv
 
 # Columns of the transaction exports, in stored order.
 TRANSACTION_SCHEMA = T.StructType([
@@ -104,18 +107,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_transactions(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                      fmt: str = "parquet") -> DataFrame:
-    """Read a transaction export.
+def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet",
+                      required: Sequence[str] | None = None) -> DataFrame:
+    """Read a transaction export with its declared schema.
 
-    ``fmt='csv'`` reads a headed CSV file; a blank first header becomes
-    ``_c0``. With ``schema=None`` a CSV is read with type inference, which
-    costs an extra pass; Parquet always uses the declared schema.
+    ``fmt='csv'`` reads headed CSV files by column name, where a blank header
+    stands for ``_c0``; ``required`` names the columns that must be there.
     """
     use_utc(spark)
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-        if schema is None:
-            return reader.option("inferSchema", True).csv(path)
-        return reader.schema(schema).csv(path)
-    return spark.read.schema(schema or TRANSACTION_SCHEMA).parquet(path)
+        return read_headed_csv(spark, path, TRANSACTION_SCHEMA, required=required)
+    return spark.read.schema(TRANSACTION_SCHEMA).parquet(path)
