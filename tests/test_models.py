@@ -4,58 +4,88 @@ import math
 import random
 
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from txnguard.operators.boosting import fit_newton_boost
+from txnguard.operators.boosting import Booster, fit_newton_boost
 from txnguard.plans import models as M
 from txnguard.plans import requests as RQ
 
 
 def _made_up_rows(spark, n=400, seed=3):
-    # made-up two-feature rows: fraud is likelier at large x, with label noise
+    # made-up rows with a number and a category: fraud is likelier at large x and in odd categories, with label noise
     rng = random.Random(seed)
     rows = []
     for i in range(n):
-        x, z = rng.uniform(0, 10), rng.uniform(-1, 1)
-        y = int(x + rng.gauss(0, 2) > 6)
-        rows.append((i, Vectors.dense([x, z]), y))
-    return spark.createDataFrame(rows, ["id", "features", "is_fraud"])
+        x, kind = rng.uniform(0, 10), rng.randrange(40)
+        rows.append((i, x, float(kind), int(x + kind % 2 * 3 + rng.gauss(0, 2) > 7)))
+    return spark.createDataFrame(rows, "id long, x double, kind double, is_fraud int")
+
+
+def _boost(df, **settings):
+    return fit_newton_boost(df, ["x", "kind"], key="id", nominal=["kind"], **settings)
+
+
+def _reached(nodes, row, tree):
+    """The node that a row reaches, step by step in the table of nodes."""
+    node = nodes[tree, 0]
+    while node.feature:
+        left = row[node.feature] in node.categories if node.categories else row[node.feature] <= node.threshold
+        node = nodes[tree, node.left if left else node.right]
+    return node
 
 
 def test_newton_boost_leaf_values_and_loss(spark):
     df = _made_up_rows(spark)
-    fit = fit_newton_boost(df, rounds=4, max_depth=3, step=0.3, reg_lambda=1.0)
-    assert fit.rounds == 4
-    losses = fit.train_log_loss
-    assert all(b <= a + 1e-12 for a, b in zip(losses, losses[1:]))
-    data = df.collect()
+    fit = _boost(df, rounds=4, max_depth=3, step=0.3, reg_lambda=1.0)
+    assert fit.booster.rounds == 4 and len(fit.log_loss) == 5
+    assert all(b < a for a, b in zip(fit.log_loss, fit.log_loss[1:]))
+    nodes, data = {(n.tree, n.node): n for n in fit.booster.to_table(spark).collect()}, df.collect()
     rate = sum(r.is_fraud for r in data) / len(data)
-    assert fit.base_margin == pytest.approx(math.log(rate / (1 - rate)))
-    # first round: leaf value = -step * sum(g) / (sum(h) + lambda) over the rows in the leaf
-    leaves = fit.trees[0].setLeafCol("leaf").transform(df).select("is_fraud", "leaf").collect()
-    p = 1 / (1 + math.exp(-fit.base_margin))
-    sums = {}
-    for r in leaves:
-        g, h = p - r.is_fraud, p * (1 - p)
-        sg, sh = sums.get(r.leaf, (0.0, 0.0))
-        sums[r.leaf] = (sg + g, sh + h)
-    for leaf, (sg, sh) in sums.items():
-        assert fit.leaf_values[0][leaf] == pytest.approx(-0.3 * sg / (sh + 1.0), rel=1e-9, abs=1e-12)
-
-
-def test_compiled_trees_equal_tree_stages(spark):
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.functions import vector_to_array
+    margins = {r.id: math.log(rate / (1 - rate)) for r in data}
+    assert nodes[0, 0].value == pytest.approx(margins[0])
+    # each leaf is worth -step * sum(g) / (sum(h) + lambda) over its rows, at the margins of the rounds before
+    for tree in range(1, 5):
+        sums, at = {}, {r.id: _reached(nodes, r, tree) for r in data}
+        for r in data:
+            p = 1 / (1 + math.exp(-margins[r.id]))
+            g, h = sums.get(at[r.id].node, (0.0, 0.0))
+            sums[at[r.id].node] = g + p - r.is_fraud, h + p * (1 - p)
+        assert len(sums) == sum(n.tree == tree and n.value is not None for n in nodes.values()) > 1
+        for r in data:
+            g, h = sums[at[r.id].node]
+            assert at[r.id].value == pytest.approx(-0.3 * g / (h + 1), rel=1e-9)
+            margins[r.id] += at[r.id].value
+    loss = [math.log1p(math.exp(-margins[r.id] if r.is_fraud else margins[r.id])) for r in data]
+    assert fit.log_loss[-1] == pytest.approx(sum(loss) / len(loss))
+    assert any(n.categories for n in nodes.values()) and any(n.threshold is not None for n in nodes.values())
+
+
+def test_first_split_is_the_best_of_all(spark):
+    df = _made_up_rows(spark, n=60)
+    nodes = {(n.tree, n.node): n for n in _boost(df, rounds=1, max_depth=1, max_bins=256).booster.to_table(spark).collect()}
+    data = df.collect()
+    p = sum(r.is_fraud for r in data) / len(data)
+
+    def gain(left):
+        parts = [[r for r in data if (r in left) == side] for side in (True, False)]
+        return sum(sum(p - r.is_fraud for r in part) ** 2 / (len(part) * p * (1 - p) + 1) for part in parts)
+
+    by_kind = {k: [r for r in data if r.kind == k] for k in {r.kind for r in data}}
+    order = sorted(by_kind, key=lambda k: -sum(r.is_fraud for r in by_kind[k]) / len(by_kind[k]))
+    tries = [[r for r in data if r.x <= one.x] for one in data] + [[r for k in order[:n] for r in by_kind[k]] for n in range(len(order))]
+    chosen = [r for r in data if _reached(nodes, r, 1) == nodes[1, nodes[1, 0].left]]
+    assert gain(chosen) == pytest.approx(max(map(gain, tries)))
+
+
+def test_reloaded_trees_score_the_same_as_steps_through_the_table(spark):
     df = _made_up_rows(spark, seed=5)
-    fit = fit_newton_boost(df, rounds=3, max_depth=4)
-    cols = vector_to_array("features")
-    flat = df.select("id", "features", cols[0].alias("x"), cols[1].alias("z"))
-    staged = PipelineModel(fit.stages()).transform(flat).select("id", F.col("xgb_margin").alias("a"))
-    compiled = PipelineModel(fit.stages(["x", "z"])).transform(flat).select("id", F.col("xgb_margin").alias("b"))
-    rows = staged.join(compiled, "id").collect()
-    assert len(rows) == 400
-    assert all(r.a == r.b for r in rows)
+    fit = _boost(df, rounds=3, max_depth=4, rows_share=0.8, inputs_share=0.5)
+    again = Booster.from_table(fit.booster.to_table(spark), ["x", "kind"])
+    nodes = {(n.tree, n.node): n for n in fit.booster.to_table(spark).collect()}
+    assert all(len({n.feature for n in nodes.values() if n.tree == tree and n.feature}) == 1 for tree in (1, 2, 3))
+    odd = spark.createDataFrame([(900, float("nan"), 3.0, 0), (901, 1e9, 77.0, 0), (902, -1.0, -1.0, 0)], df.schema)
+    for r in df.union(odd).select("*", fit.booster.margin().alias("a"), again.margin(["x", "kind"]).alias("b")).collect():
+        assert r.a == r.b == pytest.approx(sum(_reached(nodes, r, tree).value for tree in range(4)))
 
 
 @pytest.fixture(scope="module")

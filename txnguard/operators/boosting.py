@@ -1,156 +1,300 @@
-"""Second-order (Newton) gradient boosting on log loss, built from stock trees.
-
-Each round fits one ``DecisionTreeRegressor`` to the Newton step of the
-current margin: target ``-g / h`` with instance weight ``h``, where
-``p = sigmoid(margin)``, ``g = p - y`` and ``h = p (1 - p)``. Weighted
-variance reduction on that target is the second-order gain, so the tree
-picks the splits a Newton booster would pick without an L2 term. The
-leaf values are then recomputed from the leaf's own sums, with the L2
-weight ``lambda`` and the learning rate:
-
-    value(leaf) = -step * sum(g) / (sum(h) + lambda)
-
-The sums come from one small aggregation per round (one row per leaf).
-The updated margins are checkpointed to the shared checkpoint folder after
-every round, so the lineage stays one round deep and a lost executor only
-re-runs that round.
-
-For scoring, each fitted tree is compiled into one SQL ``CASE``
-expression over the columns the feature vector was assembled from, with
-the Newton leaf values in its branches. The whole booster is then a
-single SQL stage: one projection inside whole-stage code generation, no
-per-round stage and no vector decoding per row. It saves, reloads and
-runs in a stream like any other pipeline stage.
+"""Second-order (Newton) gradient boosting on log loss, with trees as flat arrays.
+
+Each feature is first cut into at most ``max_bins`` ranges. A tree then grows
+level by level. Tasks add up the gradients and Hessians of log loss by node,
+feature and range. Spark sums them, and the driver picks each node's best split
+from sums whose number depends on the tree's size alone. With gradient sum G
+and Hessian sum H of its rows, a leaf is worth ``-step * G / (H + reg_lambda)``.
+
+Tasks work out the margins of their rows from the trees that are finished. So a
+round leaves nothing behind but its tree: every job reads the same written
+table, and a lost executor costs one scan of its part.
+
+A fitted booster is a plain table of nodes. To score, all trees are walked at
+once, one vectorised step per level.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from txnguard.session import checkpoint_root
+from txnguard.session import work_path
 
-_MIN_HESSIAN = 1e-6
+#: One row per node: inner nodes have a feature, children and a threshold or categories; leaves have a value.
+NODES = "tree int, node int, feature string, threshold double, categories array<double>, left int, right int, value double"
+#: Rows in a partition while training: every level of a tree is one job, whose tasks should have work to do.
+ROWS_PER_TASK = 50_000
+_ROWS = 4096
 
 
 @dataclass
-class NewtonBoostFit:
-    """Fitted rounds: base margin, one tree and one leaf-value table per round."""
-    base_margin: float
-    trees: list[DecisionTreeRegressionModel] = field(default_factory=list)
-    leaf_values: list[dict[float, float]] = field(default_factory=list)
-    train_log_loss: list[float] = field(default_factory=list)
-    prefix: str = "xgb"
+class Booster:
+    """Nodes of all trees side by side; ``start`` says where each tree begins.
+
+    A row goes left if its value is at most the threshold or, at a node with
+    categories, if its category is among them. Leaves are their own children.
+    """
+    inputs: list[str]
+    start: list[int] = field(default_factory=list)
+    feature: list[int] = field(default_factory=list)
+    threshold: list[float] = field(default_factory=list)
+    categories: list[list[float] | None] = field(default_factory=list)
+    left: list[int] = field(default_factory=list)
+    right: list[int] = field(default_factory=list)
+    value: list[float] = field(default_factory=list)
+
+    def add_leaf(self, value: float) -> int:
+        node = len(self.value)
+        for name, own in (("feature", 0), ("threshold", math.inf), ("categories", None), ("left", node),
+                          ("right", node), ("value", value)):
+            getattr(self, name).append(own)
+        return node
+
+    def split(self, node: int, feature: int, threshold: float, categories: list[float] | None,
+              values: tuple[float, float]) -> tuple[int, int]:
+        """Turns a leaf into an inner node with two leaves of these values."""
+        self.feature[node], self.threshold[node], self.categories[node] = feature, threshold, categories
+        self.left[node], self.right[node] = children = self.add_leaf(values[0]), self.add_leaf(values[1])
+        self.value[node] = 0.0
+        return children
 
     @property
     def rounds(self) -> int:
-        return len(self.trees)
-
-    def margin_sql(self) -> str:
-        """``<prefix>_margin`` as the base plus one leaf lookup per round."""
-        terms = [repr(self.base_margin)]
-        for r, values in enumerate(self.leaf_values):
-            pairs = ", ".join(f"{leaf!r}D, {v!r}D" for leaf, v in sorted(values.items()))
-            terms.append(f"coalesce(map({pairs})[`{self.prefix}_leaf_{r}`], 0.0D)")
-        return f"SELECT *, ({' + '.join(terms)}) AS `{self.prefix}_margin` FROM __THIS__"
-
-    def stages(self, input_cols: Sequence[str] | None = None) -> list:
-        """Pipeline stages that add ``<prefix>_margin``.
-
-        With ``input_cols``, the columns the feature vector was assembled
-        from in their order, the booster is one SQL stage of compiled
-        trees. Without them the trees run as stages that write their leaf
-        index, followed by the leaf-value stage.
-        """
-        if input_cols is not None:
-            return [SQLTransformer(statement=self.compiled_sql(input_cols))]
-        for r, tree in enumerate(self.trees):
-            tree.setLeafCol(f"{self.prefix}_leaf_{r}").setPredictionCol(f"{self.prefix}_step_{r}")
-        return [*self.trees, SQLTransformer(statement=self.margin_sql())]
-
-    def compiled_sql(self, input_cols: Sequence[str]) -> str:
-        """``<prefix>_margin`` as the base plus one compiled tree per round."""
-        terms = [f"{self.base_margin!r}D"]
-        for tree, values in zip(self.trees, self.leaf_values):
-            terms.append(_tree_sql(tree._java_obj.rootNode(), list(input_cols), values, [0]))
-        return f"SELECT *, ({' + '.join(terms)}) AS `{self.prefix}_margin` FROM __THIS__"
-
-
-def _tree_sql(node, cols: list[str], values: dict[float, float], next_leaf: list[int]) -> str:
-    """A tree node as a nested CASE expression.
-
-    Leaves are numbered left to right, the numbering a tree's leaf column
-    uses, and carry their Newton value. A continuous split sends a row
-    left when its value is at most the threshold (NaN goes right), a
-    categorical split when its value is one of the left categories.
+        """Number of trees, without the first one, which holds the starting log-odds."""
+        return len(self.start) - 1
+
+    def margin(self, columns: Sequence[str] | None = None) -> Column:
+        """The log-odds of fraud as a column over the inputs, which may have other names."""
+        walk = Walk(self)
+
+        def score(*parts: pd.Series) -> pd.Series:
+            return pd.Series(walk.margins(np.stack([part.to_numpy(float) for part in parts], axis=1)))
+        return F.pandas_udf(score, DoubleType())(*(F.col(name).cast("double") for name in columns or self.inputs))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The nodes as a table; numbers of nodes start at 0 in each tree."""
+        rows = []
+        for tree, (first, end) in enumerate(zip(self.start, [*self.start[1:], len(self.value)])):
+            for node in range(first, end):
+                if self.left[node] == node:
+                    rows.append((tree, node - first, None, None, None, None, None, self.value[node]))
+                else:
+                    listed = self.categories[node]
+                    rows.append((tree, node - first, self.inputs[self.feature[node]],
+                                 self.threshold[node] if listed is None else None, listed,
+                                 self.left[node] - first, self.right[node] - first, None))
+        return spark.createDataFrame(rows, NODES)
+
+    @classmethod
+    def from_table(cls, nodes: DataFrame, inputs: Sequence[str]) -> Booster:
+        made = cls(list(inputs))
+        for row in sorted(nodes.collect(), key=lambda row: (row.tree, row.node)):  # bounded by rounds and depth
+            if row.node == 0:
+                made.start.append(len(made.value))
+            node, first = made.add_leaf(row.value or 0.0), made.start[-1]
+            if row.feature is not None:
+                made.feature[node], made.categories[node] = made.inputs.index(row.feature), row.categories
+                made.threshold[node] = math.inf if row.threshold is None else row.threshold
+                made.left[node], made.right[node] = first + row.left, first + row.right
+        return made
+
+
+class Walk:
+    """The nodes of a booster as arrays, to lead many rows through many trees at once."""
+
+    def __init__(self, booster: Booster):
+        self.start, self.feature, self.threshold, self.left, self.right, self.value = (
+            np.array(getattr(booster, name)) for name in ("start", "feature", "threshold", "left", "right", "value"))
+        listed = [(node, np.array(own, int)) for node, own in enumerate(booster.categories) if own is not None]
+        self.most = max((int(own.max()) for _, own in listed), default=0)
+        # A table of categories that go left, with a column for those that no node names.
+        self.among, self.place = np.zeros((len(listed) + 1, self.most + 2), bool), np.full(len(self.left), -1)
+        for n, (node, own) in enumerate(listed):
+            self.among[n, own] = True
+            self.place[node] = n
+
+    def leaves(self, values: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
+        """The leaf that each row of ``values`` reaches in each tree."""
+        out = [np.empty((0, len(self.start[trees])), int)]
+        for at in range(0, len(values), _ROWS):
+            part = values[at:at + _ROWS]
+            rows, node = np.arange(len(part))[:, None], np.tile(self.start[trees], (len(part), 1))
+            while True:
+                own, place = part[rows, self.feature[node]], self.place[node]
+                category = np.where((own >= 0) & (own <= self.most), own, self.most + 1).astype(int)
+                goes_left = np.where(place >= 0, self.among[place, category], own <= self.threshold[node])
+                further = np.where(goes_left, self.left[node], self.right[node])
+                if (further == node).all():
+                    break
+                node = further
+            out.append(node)
+        return np.concatenate(out)
+
+    def margins(self, values: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
+        """The sum of the values that each row reaches."""
+        return self.value[self.leaves(values, trees)].sum(axis=1)
+
+
+@dataclass
+class BoostFit:
+    booster: Booster
+    #: Mean log loss of the training rows before the first round and after each.
+    log_loss: list[float]
+
+
+def mean_log_loss(rows: DataFrame) -> float:
+    """Mean log loss of the label y at a margin, finite for large margins too."""
+    margin = F.col("margin")
+    loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - F.col("y") * margin
+    return float(rows.agg(F.avg(loss)).first()[0])
+
+
+def _coded(train: DataFrame, inputs: Sequence[str], label: str, key: str, nominal: Sequence[str],
+           max_bins: int) -> tuple[DataFrame, list[np.ndarray | None]]:
+    """The rows with a number for the range of each value, and the upper ends of the ranges; null for categories."""
+    shares = [n / max_bins for n in range(1, max_bins)]
+    numeric = [name for name in inputs if name not in nominal]
+    found = train.agg(*(F.percentile_approx(F.col(name).cast("double"), shares, 10_000).alias(name) for name in numeric)).first()
+    ends = {name: np.array(found[name] or [], float) for name in numeric}
+    cuts = [np.unique(ends[name][~np.isnan(ends[name])]) if name in ends else None for name in inputs]
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in range(len(inputs))]
+            coded = [column if cut is None else np.searchsorted(cut, column) for column, cut in zip(columns, cuts)]
+            yield pa.RecordBatch.from_arrays([*(pa.array(column.astype(np.int32)) for column in coded),
+                                              batch.column("y"), batch.column("row")], [*inputs, "y", "row"])
+
+    rows = train.select(*(F.col(name).cast("double").alias(name) for name in inputs), F.col(label).cast("double").alias("y"),
+                        F.xxhash64(key).alias("row"))
+    path = work_path(train.sparkSession, "coded")
+    rows.mapInArrow(code, ", ".join(f"`{name}` int" for name in inputs) + ", y double, row long").write.parquet(path)
+    return train.sparkSession.read.parquet(path), cuts
+
+
+def _chosen(row: np.ndarray, tree: int, share: float) -> np.ndarray:
+    """Whether a tree learns from a row: by a hash, so the same ones whatever the partitions."""
+    mixed = (row.view(np.uint64) ^ np.uint64(tree * 0x9E3779B97F4A7C15 % (1 << 64))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(11)) < share * (1 << 53)
+
+
+def _sums(coded: DataFrame, booster: Booster, frontier: list[int], bins: int, rows_share: float) -> tuple[np.ndarray, float]:
+    """Sums of gradients and Hessians by frontier node, feature and range, and the log loss of all finished trees.
+
+    The last tree may still grow; the ones before it make the margin.
     """
-    if node.getClass().getSimpleName() == "LeafNode":
-        leaf = float(next_leaf[0])
-        next_leaf[0] += 1
-        return f"{float(values.get(leaf, 0.0))!r}D"
-    split = node.split()
-    col = f"`{cols[split.featureIndex()]}`"
-    if split.getClass().getSimpleName() == "CategoricalSplit":
-        cats = ", ".join(f"{float(c)!r}D" for c in split.leftCategories())
-        cond = f"{col} IN ({cats})"
-    else:
-        cond = f"{col} <= {float(split.threshold())!r}D"
-    left = _tree_sql(node.leftChild(), cols, values, next_leaf)
-    right = _tree_sql(node.rightChild(), cols, values, next_leaf)
-    return f"CASE WHEN {cond} THEN {left} ELSE {right} END"
-
-
-def _leaf_value(values: dict[float, float], leaf_col: str):
-    """The value of a row's leaf, from a constant map literal."""
-    table = F.create_map(*[F.lit(x) for leaf, v in sorted(values.items()) for x in (float(leaf), float(v))])
-    return F.coalesce(table[F.col(leaf_col)], F.lit(0.0))
-
-
-def fit_newton_boost(train: DataFrame, features: str = "features", label: str = "is_fraud",
-                     rounds: int = 50, max_depth: int = 6, step: float = 0.3, reg_lambda: float = 1.0,
-                     max_bins: int = 32, seed: int = 42, prefix: str = "xgb") -> NewtonBoostFit:
-    """Fits ``rounds`` Newton-boosted regression trees on log loss.
-
-    ``train`` needs the feature vector and a 0/1 label. Only those two
-    columns are carried from round to round.
+    features, tree = len(booster.inputs), len(booster.start) - 1
+    size, walk = len(frontier) * features * bins, Walk(booster)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        g_sums, h_sums, loss = np.zeros(size), np.zeros(size), 0.0
+        slot_of = np.full(len(walk.value), -1)
+        slot_of[frontier] = np.arange(len(frontier))
+        for batch in batches:
+            codes = np.stack([batch.column(n).to_numpy() for n in range(features)], axis=1)
+            y, row = batch.column("y").to_numpy(), batch.column("row").to_numpy()
+            margin = walk.margins(codes, slice(0, tree))
+            p = 1 / (1 + np.exp(-margin))
+            loss += float((np.logaddexp(0, margin) - y * margin).sum())
+            slot = slot_of[walk.leaves(codes, slice(tree, None))[:, 0]]
+            used = slot >= 0
+            if rows_share < 1:
+                used &= _chosen(row, tree, rows_share)
+            place = ((slot[used, None] * features + np.arange(features)) * bins + codes[used]).ravel()
+            g_sums += np.bincount(place, np.repeat((p - y)[used], features), size)
+            h_sums += np.bincount(place, np.repeat((p * (1 - p))[used], features), size)
+        places = np.flatnonzero(h_sums)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(places, -1)), pa.array(np.append(g_sums[places], loss)),
+                                          pa.array(np.append(h_sums[places], 0.0))], ["place", "g", "h"])
+
+    found = (coded.mapInArrow(add_up, "place long, g double, h double").groupBy("place")
+             .agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toArrow())
+    place, sums = found["place"].to_numpy(), np.stack([found["g"].to_numpy(), found["h"].to_numpy()])
+    out = np.zeros((2, size))
+    out[:, place[place >= 0]] = sums[:, place >= 0]
+    return out.reshape(2, len(frontier), features, bins), float(sums[0, place < 0].sum())
+
+
+def _best_split(g: np.ndarray, h: np.ndarray, cuts: list[np.ndarray | None], features: np.ndarray, reg_lambda: float):
+    """The split of largest gain as (feature, range or categories, sums on the left), or None if none gains."""
+    whole_g, whole_h = g[0].sum(), h[0].sum()
+    best, found = 1e-9, None
+    for n in features:
+        if cuts[n] is not None:
+            order = np.arange(len(cuts[n]) + 1)
+        else:  # in the order of their own best values, some first categories form the best left side
+            order = np.flatnonzero(h[n])
+            order = order[np.argsort(g[n][order] / (h[n][order] + 1e-12), kind="stable")]
+        left_g, left_h = np.cumsum(g[n][order])[:-1], np.cumsum(h[n][order])[:-1]
+        right_g, right_h = whole_g - left_g, whole_h - left_h
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = (left_g ** 2 / (left_h + reg_lambda) + right_g ** 2 / (right_h + reg_lambda)
+                    - whole_g ** 2 / (whole_h + reg_lambda))
+        gain = np.where((left_h > 1e-9) & (right_h > 1e-9), gain, -np.inf)
+        if len(gain) and gain.max() > best:
+            at = int(gain.argmax())
+            where = at if cuts[n] is not None else sorted(map(float, order[:at + 1]))
+            best, found = gain[at], (int(n), where, left_g[at], left_h[at])
+    return found
+
+
+def fit_newton_boost(train: DataFrame, inputs: Sequence[str], label: str = "is_fraud", key: str = "trans_num",
+                     nominal: Sequence[str] = ("category_index",), rounds: int = 50, max_depth: int = 6, step: float = 0.3,
+                     reg_lambda: float = 1.0, max_bins: int = 64, rows_share: float = 1.0, inputs_share: float = 1.0,
+                     seed: int = 42) -> BoostFit:
+    """Fits ``rounds`` trees to the 0/1 ``label`` of non-null rows.
+
+    ``nominal`` inputs hold category numbers from 0. With ``rows_share`` or
+    ``inputs_share`` below 1, each tree learns from that share of the rows
+    (by a hash of ``key``) and of the inputs.
     """
-    checkpoint_root(train.sparkSession)
-    data = train.select(F.col(features).alias("features"), F.col(label).cast("double").alias("y"))
-    stats = data.agg(F.avg("y").alias("rate")).first()
-    rate = min(max(float(stats["rate"] or 0.0), 1e-6), 1 - 1e-6)
-    base = math.log(rate / (1 - rate))
-    fit = NewtonBoostFit(base_margin=base, prefix=prefix)
-    state = data.withColumn("margin", F.lit(base)).checkpoint(eager=True)
-    for r in range(rounds):
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
-        work = state.withColumn("p", p) \
-            .withColumn("g", F.col("p") - F.col("y")) \
-            .withColumn("h", F.greatest(F.col("p") * (F.lit(1.0) - F.col("p")), F.lit(_MIN_HESSIAN))) \
-            .withColumn("target", -F.col("g") / F.col("h"))
-        if r == 0:
-            fit.train_log_loss.append(_log_loss(work))
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="target", weightCol="h",
-                                     maxDepth=max_depth, maxBins=max_bins, seed=seed + r,
-                                     leafCol="leaf", predictionCol="step").fit(work)
-        leaves = tree.transform(work)
-        sums = leaves.groupBy("leaf").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).collect()
-        values = {float(s["leaf"]): -step * float(s["g"]) / (float(s["h"]) + reg_lambda) for s in sums}
-        state = leaves.select("features", "y", (F.col("margin") + _leaf_value(values, "leaf")).alias("margin")) \
-            .checkpoint(eager=True)
-        fit.trees.append(tree)
-        fit.leaf_values.append(values)
-        fit.train_log_loss.append(_log_loss(state))
-    return fit
-
-
-def _log_loss(df: DataFrame) -> float:
-    m, y = F.col("margin"), F.col("y")
-    # log(1 + exp(m)) - y m, written to stay finite for large |m|
-    softplus = F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m)))
-    return float(df.agg(F.avg(softplus - y * m)).first()[0])
+    coded, cuts = _coded(train, inputs, label, key, nominal, max_bins)
+    categories = [F.max(name) for name, cut in zip(inputs, cuts) if cut is None]
+    first = coded.agg(F.count("*").alias("rows"), F.avg("y").alias("rate"),
+                      F.greatest(F.lit(0), F.lit(0), *categories).alias("most")).first()
+    if not first.rows:
+        raise ValueError("no training rows")
+    bins = max(max_bins, first.most + 1)
+    rate = min(max(first.rate, 1e-6), 1 - 1e-6)
+    booster, losses = Booster(list(inputs)), []
+    booster.start.append(booster.add_leaf(math.log(rate / (1 - rate))))
+    draw = np.random.default_rng(seed)
+    coded = coded.coalesce(-(-first.rows // ROWS_PER_TASK)).persist()
+    try:
+        for _ in range(rounds):
+            features = np.sort(draw.choice(len(inputs), max(1, round(inputs_share * len(inputs))), replace=False))
+            booster.start.append(booster.add_leaf(0.0))
+            frontier = [booster.start[-1]]
+            for level in range(max_depth):
+                (g, h), loss = _sums(coded, booster, frontier, bins, rows_share)
+                if level == 0:
+                    losses.append(loss / first.rows)
+                    booster.value[frontier[0]] = -step * g[0, 0].sum() / (h[0, 0].sum() + reg_lambda)
+                grown = []
+                for n, node in enumerate(frontier):
+                    found = _best_split(g[n], h[n], cuts, features, reg_lambda)
+                    if found:
+                        feature, where, left_g, left_h = found
+                        sides = (left_g, left_h), (g[n, 0].sum() - left_g, h[n, 0].sum() - left_h)
+                        values = tuple(float(-step * a / (b + reg_lambda)) for a, b in sides)
+                        listed = where if cuts[feature] is None else None
+                        grown += booster.split(node, feature, math.inf if listed else float(where), listed, values)
+                if not grown:
+                    break
+                frontier = grown
+        losses.append(mean_log_loss(coded.select("y", booster.margin().alias("margin"))))
+    finally:
+        coded.unpersist()
+    for node, listed in enumerate(booster.categories):
+        if listed is None and booster.left[node] != node:
+            booster.threshold[node] = float(cuts[booster.feature[node]][int(booster.threshold[node])])
+    return BoostFit(booster, losses)

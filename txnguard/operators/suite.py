@@ -1,12 +1,11 @@
 """The suite of seven fraud classifiers: fitting, scoring and the bundle.
 
 A fitted suite is one ``PipelineModel`` of stock stages - the category
-indexer, the feature assembler, the z-score stage, the six MLlib members
-and the boosted trees with their leaf-value stage - plus a small JSON
-document with what is not a stage: the dictionary labels, the feature
-order, the SVM's sigmoid and the members' settings. Scoring chains every
-member's transform over one scan of the input, with no shuffle and no
-Python worker; only the final column extraction runs after the pipeline.
+indexer, the feature assembler, the z-score stage and the six MLlib members -
+plus the Newton booster's trees as a table of nodes, and a small JSON
+document with what is neither: the dictionary labels, the feature
+order, the SVM's sigmoid, the members' settings and how each one's training went.
+Scoring chains every member over one scan of the input, with no shuffle.
 
 Rows a member cannot score (a category outside the dictionary, a missing
 or NaN input) are fed a placeholder value and their scores nulled at the
@@ -17,6 +16,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -30,13 +30,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
-from txnguard.operators.boosting import fit_newton_boost
+from txnguard.operators.boosting import ROWS_PER_TASK, Booster, fit_newton_boost
 from txnguard.operators.features import FEATURES, UNKNOWN_CATEGORY, category_indexer, keyed_side, \
     standardize_sql, training_stats
 
 MEMBERS = ("lr", "rf", "gbt", "dt", "mlp", "svm", "xgb")
 NUMERIC_INPUTS = FEATURES[:-1]
 _IN = "in_"
+# The nine model inputs as the pipeline names them.
+_RAW = [*(_IN + c for c in NUMERIC_INPUTS), "category_index"]
 
 # Settings of each member, per preset. "default" is the main training
 # notebook's suite; "scaled" the single-machine notebook's, on z-scored
@@ -65,6 +67,17 @@ PRESETS = {
         "xgb": {"rounds": 50, "max_depth": 6, "step": 0.3, "reg_lambda": 1.0},
     },
 }
+# The other settings that tuning compares with the default ones.
+PRESETS["alternative"] = PRESETS["default"] | {
+    "scaled_inputs": ("lr", "mlp", "svm"),
+    "lr": {"maxIter": 200, "tol": 1e-6, "regParam": "1/n", "standardization": False},
+    "rf": PRESETS["default"]["rf"] | {"numTrees": 20, "maxDepth": 10},
+    "gbt": PRESETS["default"]["gbt"] | {"maxDepth": 3},
+    "dt": PRESETS["default"]["dt"] | {"maxDepth": 10},
+    "mlp": PRESETS["default"]["mlp"] | {"layers": [9, 50, 25, 2], "maxIter": 200},
+    "svm": {"maxIter": 100, "regParam": "1/n", "standardization": False},
+    "xgb": PRESETS["default"]["xgb"] | {"step": 0.1, "rows_share": 0.8, "inputs_share": 0.8},
+}
 
 # Share of training rows held out to fit the SVM's sigmoid (keyed on trans_num).
 CALIBRATION_CUT = "2000"   # md5 prefix below 0x2000: 1/8 of the rows
@@ -81,9 +94,10 @@ def calibration_rows(df: DataFrame) -> Column:
 
 @dataclass
 class ModelBundle:
-    """A fitted suite: one pipeline of stock stages plus its JSON settings."""
+    """A fitted suite: one pipeline of stock stages, the booster's trees and JSON settings."""
     pipeline: PipelineModel
     meta: dict = field(default_factory=dict)
+    booster: Booster | None = None
 
     # -- persistence -------------------------------------------------------
     def save(self, path: str) -> None:
@@ -92,6 +106,8 @@ class ModelBundle:
         spark = SparkSession.getActiveSession()
         spark.createDataFrame([(json.dumps(self.meta),)], "meta string") \
             .coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+        if self.booster:
+            self.booster.to_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ModelBundle":
@@ -99,9 +115,11 @@ class ModelBundle:
         try:
             pipeline = PipelineModel.load(f"{path}/pipeline")
             meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+            trees = spark.read.parquet(f"{path}/trees") if "xgb" in meta["members"] else None
+            booster = Booster.from_table(trees, FEATURES) if trees else None
         except Exception as exc:
             raise RuntimeError(f"cannot load model bundle at {path}: {exc}") from exc
-        return cls(pipeline, meta)
+        return cls(pipeline, meta, booster)
 
     # -- scoring -----------------------------------------------------------
     def scorable(self) -> Column:
@@ -127,7 +145,10 @@ class ModelBundle:
     def score(self, df: DataFrame, keep: list[str] | tuple[str, ...] | None = None) -> DataFrame:
         """``keep`` columns of ``df`` (all by default), ``scorable`` and every member's outputs."""
         keep = list(df.columns) if keep is None else list(keep)
-        out = self.pipeline.transform(self.model_inputs(df)).select(*keep, "scorable", *member_scores(self.meta["members"]))
+        out = self.pipeline.transform(self.model_inputs(df))
+        if self.booster:
+            out = out.withColumn("xgb_margin", self.booster.margin(_RAW))
+        out = out.select(*keep, "scorable", *member_scores(self.meta["members"]))
         return out.select(*keep, "scorable", *member_columns(self.meta))
 
 
@@ -188,72 +209,94 @@ def _members(preset: dict, n: int, features: str, scaled: str, max_bins: int) ->
     return estimators
 
 
-def fit_suite(train: DataFrame, preset: str = "default", members: tuple[str, ...] = MEMBERS,
-              xgb_rounds: int | None = None, scaled_inputs: tuple[str, ...] | None = None) -> ModelBundle:
+def _iterations(member: str, model) -> int | None:
+    """The iterations a fit really used; single trees and forests don't iterate."""
+    if member == "gbt":
+        return model.getNumTrees
+    return None if member in ("rf", "dt") else (model.summary if member == "lr" else model.summary()).totalIterations
+
+
+def fit_suite(train: DataFrame, preset: str | dict[str, str] = "default", members: tuple[str, ...] = MEMBERS,
+              xgb_rounds: int | None = None, scaled_inputs: tuple[str, ...] | None = None,
+              dictionary: DataFrame | None = None, calibrate: bool = True) -> ModelBundle:
     """Fits the named members of the suite on cleaned training rows.
 
     ``train`` needs ``trans_num``, ``category``, the eight numeric inputs
-    and ``is_fraud``, one row per transaction. The dictionary and the
-    z-score statistics are fitted on these rows only. The SVM is fitted
-    without the calibration rows, on which its sigmoid is then fitted.
+    and ``is_fraud``, one row per transaction. The z-score statistics are
+    fitted on these rows only, and so is the dictionary, unless ``dictionary``
+    gives the rows for it. The SVM is fitted without the calibration rows, on
+    which its sigmoid is then fitted. ``preset`` names the settings of all
+    members, or maps each member to the preset it takes its settings from.
     ``scaled_inputs`` names the members that take z-scores, if not those of
-    the preset. Any fit failure raises.
+    the preset. Without ``calibrate``, the SVM learns from all rows, and its
+    probability is the plain sigmoid of its margin. Any fit failure raises.
     """
-    settings = dict(PRESETS[preset])
+    settings = dict(PRESETS[preset]) if isinstance(preset, str) else {
+        **PRESETS["default"], **{m: PRESETS[own][m] for m, own in preset.items()},
+        "scaled_inputs": tuple(m for m, own in preset.items() if m in PRESETS[own]["scaled_inputs"])}
     if scaled_inputs is not None:
         settings["scaled_inputs"] = scaled_inputs
     probe = ModelBundle(PipelineModel([]), {"fill_missing": settings["fill_missing"], "labels": [""]})
-    base = train.withColumn("category", probe._category())
-    indexer = category_indexer(order=settings["category_order"], invalid="error",
-                               input_col=_IN + "category").fit(
-        base.select(F.col("category").alias(_IN + "category")))
+    base = (train if dictionary is None else dictionary).select(probe._category().alias(_IN + "category"))
+    indexer = category_indexer(order=settings["category_order"], invalid="error", input_col=_IN + "category").fit(base)
     labels = list(indexer.labels)
     meta = {"preset": preset, "features": list(FEATURES), "labels": labels,
-            "fill_missing": settings["fill_missing"], "members": list(members)}
+            "fill_missing": settings["fill_missing"], "members": list(members), "training": {}}
     bundle = ModelBundle(PipelineModel([]), meta)
 
-    assembler = VectorAssembler(inputCols=[_IN + c for c in NUMERIC_INPUTS] + ["category_index"],
-                                outputCol="features")
+    assembler = VectorAssembler(inputCols=_RAW, outputCol="features")
     staged = assembler.transform(indexer.transform(bundle.model_inputs(train)))
-    raw_names = [_IN + c for c in NUMERIC_INPUTS] + ["category_index"]
-    stats = training_stats(staged, raw_names)
+    stats = training_stats(staged, _RAW)
     zsql = SQLTransformer(statement=standardize_sql(stats, prefix="z_"))
-    zassembler = VectorAssembler(inputCols=[f"z_{c}" for c in raw_names], outputCol="features_z")
+    zassembler = VectorAssembler(inputCols=[f"z_{c}" for c in _RAW], outputCol="features_z")
+    n = train.count()
+    if n == 0:
+        raise ValueError("no training rows")
     prepared = zassembler.transform(zsql.transform(staged)) \
-        .select("trans_num", "is_fraud", "features", "features_z") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .select("trans_num", "is_fraud", *_RAW, "features", "features_z") \
+        .coalesce(-(-n // ROWS_PER_TASK)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def timed(member: str, fit, iterations=_iterations):
+        start = time.monotonic()
+        model = fit()
+        meta["training"][member] = {"fit_seconds": time.monotonic() - start, "iterations": iterations(member, model)}
+        return model
+
     try:
-        n = prepared.count()
-        if n == 0:
-            raise ValueError("no training rows")
         estimators = _members(settings, n, "features", "features_z", max_bins=len(labels) + 1)
         stages = [indexer, assembler, zsql, zassembler]
         for m in ("lr", "rf", "gbt", "dt", "mlp"):
             if m in members:
-                stages.append(estimators[m].fit(prepared))
+                stages.append(timed(m, lambda: estimators[m].fit(prepared)))
         if "svm" in members:
-            held = calibration_rows(prepared)
-            svm = estimators["svm"].fit(prepared.where(~held))
+            held = calibration_rows(prepared) if calibrate else F.lit(False)
+            svm = timed("svm", lambda: estimators["svm"].fit(prepared.where(~held)))
             stages.append(svm)
             margins = svm.transform(prepared.where(held)) \
                 .select(vector_to_array("svm_raw")[1].alias("margin"), "is_fraud")
-            meta["svm_sigmoid"] = fit_sigmoid(margins)
+            meta["svm_sigmoid"] = fit_sigmoid(margins) if calibrate else [-1.0, 0.0]
         if "xgb" in members:
-            xs = settings["xgb"]
-            rounds = xs["rounds"] if xgb_rounds is None else xgb_rounds
-            scaled_xgb = "xgb" in settings["scaled_inputs"]
-            boost = fit_newton_boost(prepared, features="features_z" if scaled_xgb else "features",
-                                     rounds=rounds, max_depth=xs["max_depth"], step=xs["step"],
-                                     reg_lambda=xs["reg_lambda"], max_bins=max(32, len(labels) + 1))
-            stages += boost.stages([f"z_{c}" for c in raw_names] if scaled_xgb else raw_names)
-            meta["xgb"] = {"rounds": boost.rounds, "max_depth": xs["max_depth"], "step_size": xs["step"],
-                           "lambda": xs["reg_lambda"], "base_margin": boost.base_margin,
-                           "train_log_loss": boost.train_log_loss}
+            own = settings["xgb"] | ({} if xgb_rounds is None else {"rounds": xgb_rounds})
+            boost = timed("xgb", lambda: fit_newton_boost(prepared, _RAW, **own), lambda _, fit: fit.booster.rounds)
+            bundle.booster = boost.booster
+            bundle.booster.inputs = list(FEATURES)
+            meta["xgb"] = {"rounds": boost.booster.rounds, "max_depth": own["max_depth"], "step_size": own["step"],
+                           "lambda": own["reg_lambda"], "train_log_loss": boost.log_loss}
         meta["training_rows"] = n
         meta["zscore"] = {c[len(_IN):] if c.startswith(_IN) else c: v for c, v in stats.items()}
     finally:
         prepared.unpersist()
-    return ModelBundle(PipelineModel(stages), meta)
+    bundle.pipeline = PipelineModel(stages)
+    return bundle
+
+
+def training_log_loss(bundle: ModelBundle, train: DataFrame) -> dict[str, float]:
+    """Mean log loss of each member's fraud probability over the training rows, in one pass."""
+    y, losses = F.col("is_fraud"), []
+    for m in bundle.meta["members"]:
+        p = F.least(F.greatest(F.col(f"{m}_probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
+        losses.append(F.avg(-F.when(y == 1, F.log(p)).otherwise(F.log(1 - p))).alias(m))
+    return bundle.score(train, keep=["is_fraud"]).agg(*losses).first().asDict()
 
 
 def fit_sigmoid(margins: DataFrame, margin: str = "margin", label: str = "is_fraud") -> list[float]:

@@ -198,7 +198,8 @@ def prepare_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
         model = fit_dictionary(spark, data_dir).setHandleInvalid("skip")
         indexed = model.transform(valid)
         typed = indexed.select("split", "trans_num",
-                               *[F.col(c).cast("double").alias(c) for c in FT.FEATURES], "is_fraud")
+                               *[F.col(c).cast("double").alias(c) for c in FT.FEATURES[:-1]],
+                               "category_index", "is_fraud")
         assembled = VectorAssembler(inputCols=list(FT.FEATURES), outputCol="features").transform(typed)
         done = work_path(spark, "features")
         assembled.write.mode("overwrite").parquet(done)

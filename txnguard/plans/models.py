@@ -10,7 +10,6 @@ scored rows (``operators.metrics``), never a join of per-model tables.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassificationModel, GBTClassificationModel,
                                        LinearSVCModel, LogisticRegressionModel,
                                        MultilayerPerceptronClassificationModel,
@@ -18,16 +17,16 @@ from pyspark.ml.classification import (DecisionTreeClassificationModel, GBTClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.operators import ensemble, metrics
-from txnguard.operators.boosting import fit_newton_boost
+from txnguard.operators import ensemble, metrics, tuning
 from txnguard.operators.features import FEATURES
-from txnguard.operators.suite import MEMBERS, PRESETS, ModelBundle, fit_suite
+from txnguard.operators.suite import MEMBERS, PRESETS, ModelBundle, fit_suite, training_log_loss
 from txnguard.plans import archive
 from txnguard.plans import features as P
 from txnguard.plans import requests as RQ
 from txnguard.session import work_path
 
 _BUNDLES: dict[tuple, tuple[ModelBundle, str]] = {}
+_TUNED: dict[tuple, tuple[list[tuple], tuple[ModelBundle, str]]] = {}
 
 
 def _rows(spark: SparkSession, data_dir: str, split: str, preset: str = "default") -> DataFrame:
@@ -41,9 +40,12 @@ def _rows(spark: SparkSession, data_dir: str, split: str, preset: str = "default
 
 def suite_bundle(spark: SparkSession, data_dir: str, preset: str = "default") -> tuple[ModelBundle, str]:
     """The fitted suite and the folder it is saved in; fitted on first use."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), preset)
+    key = (*P.exports_key(spark, data_dir), preset)
     if key not in _BUNDLES:
-        bundle = fit_suite(_rows(spark, data_dir, "train", preset), preset=preset)
+        train = _rows(spark, data_dir, "train", preset)
+        bundle = fit_suite(train, preset=preset)
+        for m, loss in training_log_loss(bundle, train).items():
+            bundle.meta["training"][m]["log_loss"] = loss
         path = work_path(spark, f"bundle-{preset}")
         bundle.save(path)
         _BUNDLES[key] = (bundle, path)
@@ -68,21 +70,26 @@ def train_model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_test(spark, data_dir).select(*SUITE_COLUMNS)
 
 
-def _scored_by(spark: SparkSession, data_dir: str, m: str, scale: bool = True) -> DataFrame:
-    """Prepared test rows scored by one member: the fitted suite's if there is one, else fitted alone."""
-    root = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    key = (*root, "default") if scale and (*root, "default") in _BUNDLES else (*root, m, scale)
+def _member_bundle(spark: SparkSession, data_dir: str, m: str, **settings) -> ModelBundle:
+    """The fitted suite if there is one and no settings are given, else a bundle of one member, fitted and saved."""
+    root = P.exports_key(spark, data_dir)
+    key = (*root, "default") if not settings and (*root, "default") in _BUNDLES else (*root, m, *settings.items())
     if key not in _BUNDLES:
-        bundle = fit_suite(_rows(spark, data_dir, "train"), members=(m,), scaled_inputs=None if scale else ())
+        bundle = fit_suite(_rows(spark, data_dir, "train"), members=(m,), **settings)
         path = work_path(spark, f"bundle-{m}")
         bundle.save(path)
         _BUNDLES[key] = (bundle, path)
-    bundle, _ = _BUNDLES[key]
+    return _BUNDLES[key][0]
+
+
+def _scored_by(spark: SparkSession, data_dir: str, m: str, **settings) -> DataFrame:
+    """Prepared test rows scored by one member."""
+    bundle = _member_bundle(spark, data_dir, m, **settings)
     return bundle.score(_rows(spark, data_dir, "test"), keep=["trans_num", "is_fraud"]).where("scorable")
 
 
-def _member(spark: SparkSession, data_dir: str, m: str, scale: bool = True) -> DataFrame:
-    return _scored_by(spark, data_dir, m, scale).select(
+def _member(spark: SparkSession, data_dir: str, m: str, **settings) -> DataFrame:
+    return _scored_by(spark, data_dir, m, **settings).select(
         "trans_num", "is_fraud", F.col(f"{m}_prediction").alias("prediction"),
         F.col(f"{m}_probability").alias("probability"))
 
@@ -109,7 +116,7 @@ def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_mlp(spark: SparkSession, data_dir: str, scale: bool = True) -> DataFrame:
     """9-10-5-2 perceptron scores of the test rows, from standardised or (``scale`` false) raw inputs."""
-    return _member(spark, data_dir, "mlp", scale)
+    return _member(spark, data_dir, "mlp", **({} if scale else {"scaled_inputs": ()}))
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +133,51 @@ def calibrate_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_newton_boost(spark: SparkSession, data_dir: str, rounds: int = 50) -> DataFrame:
     """Second-order boosted trees fitted for ``rounds`` rounds, scoring the test rows."""
-    prepared = P.prepared_table(spark, data_dir)
-    fit = fit_newton_boost(prepared.where(F.col("split") == "train"), rounds=rounds)
-    test = prepared.where(F.col("split") == "test")
-    scored = PipelineModel(fit.stages(list(FEATURES))).transform(test)
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("xgb_margin")))
-    return scored.select("trans_num", "is_fraud", (p > 0.5).cast("int").alias("prediction"),
-                         p.alias("probability"), F.lit(fit.rounds).alias("rounds"))
+    settings = {} if rounds == PRESETS["default"]["xgb"]["rounds"] else {"xgb_rounds": rounds}
+    return _member(spark, data_dir, "xgb", **settings).withColumn("rounds", F.lit(rounds))
+
+
+def export_booster_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the booster's trees, from which its scores can be audited and computed anywhere.
+
+    The probability is the sigmoid of the sum of the values that a row reaches in all trees.
+    """
+    return _member_bundle(spark, data_dir, "xgb").booster.to_table(spark)
+
+
+def tune_model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated AUC of each member's settings, and which one was chosen.
+
+    The suite is refitted on all training rows with the chosen settings; its
+    bundle is saved and found by ``tuned_bundle``.
+    """
+    table, _ = _tuned(spark, data_dir)
+    return spark.createDataFrame(table, "model string, setting string, auc double, chosen boolean")
+
+
+def tuned_bundle(spark: SparkSession, data_dir: str) -> tuple[ModelBundle, str]:
+    """The suite with the settings that tuning chose, and the folder it is saved in."""
+    return _tuned(spark, data_dir)[1]
+
+
+def _tuned(spark: SparkSession, data_dir: str) -> tuple[list[tuple], tuple[ModelBundle, str]]:
+    key = (*P.exports_key(spark, data_dir), "tuned")
+    if key not in _TUNED:
+        train = _rows(spark, data_dir, "train")
+        aucs = {(row.model, row.setting): row.auc for row in tuning.cross_validate(train).collect()}
+        chosen = tuning.choose_settings(aucs)
+        bundle = fit_suite(train, preset=chosen)
+        path = work_path(spark, "bundle-tuned")
+        bundle.save(path)
+        _TUNED[key] = [(*own, auc, chosen[own[0]] == own[1]) for own, auc in aucs.items()], (bundle, path)
+    return _TUNED[key]
+
+
+def suite_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit time, iterations used and training log loss of each member, as kept in the bundle."""
+    bundle, _ = suite_bundle(spark, data_dir)
+    rows = [(m, own["fit_seconds"], own["iterations"], own["log_loss"]) for m, own in bundle.meta["training"].items()]
+    return spark.createDataFrame(rows, "model string, fit_seconds double, iterations int, log_loss double")
 
 
 def _stage(bundle: ModelBundle, kind):
