@@ -7,6 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnguard.operators.boosting import Booster, fit_newton_boost
+from txnguard.operators import tuning
+from txnguard.operators.features import FEATURES
+from txnguard.operators.suite import ModelBundle, fit_suite
+from txnguard.plans import features as P
 from txnguard.plans import models as M
 from txnguard.plans import requests as RQ
 
@@ -100,7 +104,7 @@ def test_one_member_is_fitted_alone(spark, small):
     assert bundle.meta["members"] == ["dt"] and "xgb" not in bundle.meta and "svm_sigmoid" not in bundle.meta
     assert all(r.prediction == int(r.probability > 0.5) for r in tree.collect())
     assert M.train_mlp(spark, small, scale=False).count() == tree.count()
-    perceptron = M._BUNDLES[(spark.sparkContext.applicationId, small, "mlp", False)][0]
+    perceptron, = (bundle for bundle, _ in M._BUNDLES.values() if bundle.meta["members"] == ["mlp"])
     assert [s.getFeaturesCol() for s in perceptron.pipeline.stages if hasattr(s, "getLayers")] == ["features"]
 
 
@@ -135,3 +139,52 @@ def test_request_scoring_keeps_every_request(spark, small):
     assert report.select("request_id", "received_at").distinct().count() == requests.count()
     bad = report.where("error IS NULL AND verdict IS NULL").count()
     assert bad == 0
+
+
+def test_reloaded_bundle_reports_the_same_training(spark, small):
+    bundle, path = M.suite_bundle(spark, small)
+    assert ModelBundle.load(spark, path).meta == bundle.meta
+    report = {r.model: r for r in M.suite_training_report(spark, small).collect()}
+    assert set(report) == set(bundle.meta["members"]) and all(r.fit_seconds > 0 for r in report.values())
+    assert report["rf"].iterations is None and (report["gbt"].iterations, report["xgb"].iterations) == (20, 50)
+    assert report["xgb"].log_loss == pytest.approx(bundle.meta["xgb"]["train_log_loss"][-1])
+    assert report["lr"].log_loss <= bundle.meta["xgb"]["train_log_loss"][0]
+
+
+def test_inspection_names_every_feature(spark, small):
+    weights = M.linear_coefficients(spark, small).collect()
+    assert {(r.model, r.term) for r in weights} == {(m, t) for m in ("lr", "svm") for t in (*FEATURES, "intercept")}
+    shares = M.feature_importances(spark, small).groupBy("model").agg(F.sum("importance").alias("all"), F.count("*").alias("n"))
+    assert all(r.n == 9 and r.all == pytest.approx(1) for r in shares.collect())
+    facts = {(r.model, r.property): r.value for r in M.model_summary(spark, small).collect()}
+    assert facts["rf", "num_trees"] == "50" and facts["xgb", "rounds"] == "50" and facts["mlp", "layers"] == "9,10,5,2"
+
+
+def test_cross_validation_equals_fitting_each_fold(spark, small):
+    train = P.ingest_transaction_exports(spark, small).where("split = 'train'")
+    found = {r.setting: r.auc for r in tuning.cross_validate(train, members=("dt",)).collect()}
+    assert found.keys() == {"default", "alternative"}
+    aucs, own = [], tuning.fold_of("trans_num")
+    for fold in range(3):
+        bundle = fit_suite(train.where(own != fold), members=("dt",), dictionary=train)
+        rows = bundle.score(train.where(own == fold), keep=["is_fraud"]).collect()
+        pos, neg = ([r.dt_probability for r in rows if r.is_fraud == y] for y in (1, 0))
+        if pos and neg:
+            aucs.append(sum((p > n) + (p == n) / 2 for p in pos for n in neg) / len(pos) / len(neg))
+    assert found["default"] == pytest.approx(sum(aucs) / len(aucs))
+
+
+def test_settings_are_chosen_by_auc():
+    aucs = {("a", "default"): 0.5, ("a", "other"): 0.6, ("b", "default"): 0.5, ("b", "other"): 0.5,
+            ("c", "default"): None, ("c", "other"): 0.9, ("d", "default"): 0.7, ("d", "other"): None}
+    assert tuning.choose_settings(aucs) == {"a": "other", "b": "default", "c": "default", "d": "default"}
+
+
+def test_mixed_settings_make_one_bundle(spark, small, tmp_path):
+    train = P.ingest_transaction_exports(spark, small).where("split = 'train'")
+    bundle = fit_suite(train, preset={"lr": "alternative", "dt": "default"}, members=("lr", "dt"))
+    assert [s.getFeaturesCol() for s in bundle.pipeline.stages[-2:]] == ["features_z", "features"]
+    bundle.save(str(tmp_path / "bundle"))
+    again = ModelBundle.load(spark, str(tmp_path / "bundle"))
+    keys = ["trans_num"]
+    assert bundle.score(train, keys).exceptAll(again.score(train, keys)).count() == 0

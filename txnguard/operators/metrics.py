@@ -7,8 +7,8 @@ scores and fresh scores are evaluated the same way.
 Confusion-based metrics come from one grouped count per model. The area
 under the ROC curve is exact (ties count one half) and distributed: rows
 are first reduced to one row per distinct score, then range-bucketed by
-approximate quantiles so that the running count of negatives is computed
-per bucket and per group, never in a single task.
+approximate quantiles so that running counts are computed per bucket and
+per group, never in a single task. The best threshold comes from the same counts.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnguard.functions.rounding import round_half_even
+from txnguard.session import work_path
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -149,43 +150,79 @@ def _count_below(sorted_col: str, value_col: str, length: int):
                        lambda lo, step: lo + F.when(F.try_element_at(arr, lo + step) < value, step).otherwise(0))
 
 
+def running_totals(per_value: DataFrame, groups: Sequence[str], value: str, totals: Sequence[str],
+                   buckets: int = 512, accuracy: int = 10000) -> DataFrame:
+    """Adds ``<total>_before`` for each of ``totals``: its sum over all smaller values of the group.
+
+    ``per_value`` has one row per group and value; it is written once, as it is
+    read twice. Work is spread over ``buckets`` value ranges per group, so no
+    task sums a whole group.
+    """
+    path = work_path(per_value.sparkSession, "per-value")
+    per_value.write.parquet(path)
+    per_value, groups = per_value.sparkSession.read.parquet(path), list(groups)
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = per_value.groupBy(*groups).agg(F.percentile_approx(value, fractions, accuracy).alias("cuts"))
+    # one row per group, each holding buckets - 1 doubles
+    bucketed = per_value.join(F.broadcast(cuts), groups) \
+        .withColumn("bucket", _count_below("cuts", value, buckets - 1)).drop("cuts")
+    in_bucket = Window.partitionBy(*groups, "bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*groups).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucketed.groupBy(*groups, "bucket").agg(*(F.sum(t).alias(f"sum_{t}") for t in totals)) \
+        .select(*groups, "bucket", *(F.coalesce(F.sum(f"sum_{t}").over(earlier), F.lit(0)).alias(f"offset_{t}") for t in totals))
+    before = {f"{t}_before": F.coalesce(F.sum(t).over(in_bucket), F.lit(0)) for t in totals}
+    joined = bucketed.withColumns(before).join(F.broadcast(offsets), [*groups, "bucket"])
+    return joined.withColumns({f"{t}_before": F.col(f"{t}_before") + F.col(f"offset_{t}") for t in totals}) \
+        .drop("bucket", *(f"offset_{t}" for t in totals))
+
+
+def class_counts(long_df: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Rows of each class per group and score: pos and neg."""
+    return long_df.where(F.col("score").isNotNull() & F.col("label").isNotNull()).groupBy(*groups, "score") \
+        .agg(F.sum(F.col("label")).cast("bigint").alias("pos"), F.sum(1 - F.col("label")).cast("bigint").alias("neg"))
+
+
 def roc_auc(long_df: DataFrame, groups: Sequence[str] = ("model",), buckets: int = 512,
             accuracy: int = 10000) -> DataFrame:
     """Exact area under the ROC curve per group, tied scores counting one half.
 
     AUC = sum over positives of (negatives scoring below + half the
     negatives scoring equal) / (positives * negatives). Null when a class
-    is absent. Work is spread over ``buckets`` score ranges per group.
+    is absent.
     """
     groups = list(groups)
     if not groups:
         whole = roc_auc(long_df.withColumn("_all", F.lit(0)), ["_all"], buckets, accuracy)
         return whole.drop("_all")
-    per_score = (long_df.where(F.col("score").isNotNull() & F.col("label").isNotNull())
-                 .groupBy(*groups, "score")
-                 .agg(F.sum(F.col("label")).cast("bigint").alias("pos"),
-                      F.sum(1 - F.col("label")).cast("bigint").alias("neg")))
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = per_score.groupBy(*groups).agg(F.percentile_approx("score", fractions, accuracy).alias("cuts"))
-    # one row per group, each holding buckets - 1 doubles
-    bucketed = per_score.join(F.broadcast(cuts), groups) \
-        .withColumn("bucket", _count_below("cuts", "score", buckets - 1)).drop("cuts")
-    in_bucket = Window.partitionBy(*groups, "bucket").orderBy("score") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    bucketed = bucketed.withColumn("neg_before", F.coalesce(F.sum("neg").over(in_bucket), F.lit(0)))
-    totals = bucketed.groupBy(*groups, "bucket").agg(F.sum("neg").alias("bucket_neg"))
-    earlier = Window.partitionBy(*groups).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("offset", F.coalesce(F.sum("bucket_neg").over(earlier), F.lit(0))) \
-        .drop("bucket_neg")
+    counted = running_totals(class_counts(long_df, groups), groups, "score", ["neg"], buckets, accuracy)
     dec = "decimal(38,0)"
-    joined = bucketed.join(F.broadcast(offsets), groups + ["bucket"])
-    twice_wins = (F.col("pos").cast(dec) * (2 * (F.col("offset") + F.col("neg_before")) + F.col("neg")).cast(dec))
-    agg = joined.groupBy(*groups).agg(F.sum(twice_wins).alias("w"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    twice_wins = F.col("pos").cast(dec) * (2 * F.col("neg_before") + F.col("neg")).cast(dec)
+    agg = counted.groupBy(*groups).agg(F.sum(twice_wins).alias("w"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     auc = F.when((F.col("p") > 0) & (F.col("n") > 0),
                  F.col("w").cast("double") / (2.0 * F.col("p").cast("double") * F.col("n").cast("double")))
     return agg.select(*groups, auc.alias("auc"))
 
 
+def best_thresholds(long_df: DataFrame, groups: Sequence[str] = ("model",)) -> DataFrame:
+    """Per group, the score at or above which flagging rows gives the highest F1; ties take the higher score.
+
+    Null for groups without a positive row. F1 = 2 tp / (tp + fp + positives)
+    is compared as an exact fraction, by its first 36 decimal places.
+    """
+    groups = list(groups)
+    counted = running_totals(class_counts(long_df, groups), groups, "score", ["pos", "neg"])
+    sums = counted.groupBy(*groups).agg(F.sum("pos").alias("all_pos"), F.sum("neg").alias("all_neg"))
+    tp = F.col("all_pos") - F.col("pos_before")
+    rows = counted.join(F.broadcast(sums), groups).select(  # one row per group
+        *groups, "score", "all_pos", tp.cast("decimal(18,0)").alias("tp"),
+        (tp + F.col("all_neg") - F.col("neg_before") + F.col("all_pos")).cast("decimal(18,0)").alias("whole"))
+    shift = "cast(1000000000000000000 as decimal(19,0))"
+    rows = rows.withColumn("first", F.expr(f"tp * {shift} div whole")) \
+        .withColumn("then", F.expr(f"cast(tp * {shift} - first * whole as decimal(18,0)) * {shift} div whole"))
+    best = F.max(F.struct("first", "then", "score"))["score"]
+    return rows.groupBy(*groups).agg(F.when(F.max("all_pos") > 0, best).alias("threshold"))
+
+
 def round_columns(df: DataFrame, cols: Sequence[str], scale: int = 4) -> DataFrame:
     """Round the named double columns half to even on the stored value."""
     return df.select(*[round_half_even(F.col(c), scale).alias(c) if c in cols else F.col(c) for c in df.columns])

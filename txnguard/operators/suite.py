@@ -283,7 +283,7 @@ def fit_suite(train: DataFrame, preset: str | dict[str, str] = "default", member
             meta["xgb"] = {"rounds": boost.booster.rounds, "max_depth": own["max_depth"], "step_size": own["step"],
                            "lambda": own["reg_lambda"], "train_log_loss": boost.log_loss}
         meta["training_rows"] = n
-        meta["zscore"] = {c[len(_IN):] if c.startswith(_IN) else c: v for c, v in stats.items()}
+        meta["zscore"] = {c[len(_IN):] if c.startswith(_IN) else c: list(v) for c, v in stats.items()}
     finally:
         prepared.unpersist()
     bundle.pipeline = PipelineModel(stages)

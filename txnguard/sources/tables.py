@@ -85,6 +85,14 @@ NOTE_SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+OUTCOME_SCHEMA = T.StructType([
+    T.StructField("outcome_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("decided_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("is_fraud", T.IntegerType()),
+])
+
 SCHEMAS = {
     "txn_train": TRANSACTION_SCHEMA,
     "txn_test": TRANSACTION_SCHEMA,
@@ -93,6 +101,7 @@ SCHEMAS = {
     "scoring_requests": REQUEST_LOG_SCHEMA,
     "review_replies": REPLY_SCHEMA,
     "analyst_notes": NOTE_SCHEMA,
+    "request_outcomes": OUTCOME_SCHEMA,
 }
 
 
