@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnguard.operators import replies as R
 from txnguard.sources.tables import REPLY_SCHEMA
-from txnguard.sources.keyed import KeyedTable
+from txnguard.sources.keyed import KeyedTable, stream_run
 
 
 def reply_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -44,10 +44,10 @@ def start_verdict_streams(spark: SparkSession, source_dir: str, out_dir: str, ch
     parsed = R.parse_replies(reply_stream(spark, source_dir, files_per_trigger))
 
     def write_parsed(batch: DataFrame, batch_id: int) -> None:
-        KeyedTable(f"{out}/replies", ["reply_id"]).upsert(batch, batch_id)
+        KeyedTable(f"{out}/replies", ["reply_id"]).upsert(batch, batch_id, stream_run(spark, f"{ckpt}/replies"))
 
     def write_latest(batch: DataFrame, batch_id: int) -> None:
-        KeyedTable(f"{out}/latest", ["request_id"]).upsert(batch, batch_id)
+        KeyedTable(f"{out}/latest", ["request_id"]).upsert(batch, batch_id, stream_run(spark, f"{ckpt}/latest"))
 
     first = _trigger(parsed.writeStream.queryName("parse_replies")
                      .option("checkpointLocation", f"{ckpt}/replies").foreachBatch(write_parsed),
