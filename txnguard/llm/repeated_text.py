@@ -30,6 +30,8 @@ from txnguard.session import work_path
 
 #: Bytes that a task hashes at a time.
 PIECE = 1 << 20
+#: Bytes of text to a shard of anchors.
+SHARD = 4 << 20
 #: Bytes of an anchor; a window has about one in 33 of its bytes as start of an anchor.
 ANCHOR = 36
 _ODD = 0x9E3779B97F4A7C15
@@ -185,11 +187,11 @@ def _compare_windows(window: int):
 def find_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     """Spans of bytes that repeat earlier text: doc_id, start, end; they may overlap.
 
-    There are about as many shards as ``spark.sql.shuffle.partitions``, which
-    should grow with the corpus.
+    There is a shard for each ``SHARD`` bytes of text; a task holds one at a time.
     """
     spark = docs.sparkSession
-    bits = max(0, math.ceil(math.log2(int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = math.ceil(math.log2(max(1.0, size / SHARD)))
     blocks, spans = from_arrow_schema(BLOCKS), from_arrow_schema(SPANS)
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     path = work_path(spark, "stretches")
