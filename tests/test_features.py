@@ -86,3 +86,13 @@ def test_rows_without_category_pass_the_other_checks(spark, mid_dir):
     assert filled.where("category is not null").count() == valid.count()
     missing = filled.where("category is null")
     assert {row.split for row in missing.select("split").distinct().collect()} == {"train", "test"}
+
+
+def test_values_outside_the_alphabetical_coding_are_an_error(spark):
+    # Made-up categories; a missing one counts as 'unknown'.
+    train = spark.createDataFrame([("b",), (None,), ("a",), ("b",)], "category string")
+    coding = P.alphabetical_coding(train)
+    codes = {r.category: r.category_code for r in P.apply_alphabetical(coding, train).collect()}
+    assert codes == {"a": 0.0, "b": 1.0, "unknown": 2.0}
+    with pytest.raises(ValueError, match="2 values outside the coding, such as 'B', 'c'"):
+        P.apply_alphabetical(coding, spark.createDataFrame([("c",), ("B",), ("a",), ("c",)], "category string"))
