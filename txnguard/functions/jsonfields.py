@@ -74,8 +74,10 @@ def _has_zero_fraction(text: Column) -> Column:
 
 def whole_field(v: Column, allow_text: bool = True) -> Column:
     """Bigint of a number with a zero fraction (12.0 is 12; 12.5 is null)."""
-    text = number_text(v, allow_text)
-    return F.when(_has_zero_fraction(text), text.try_cast("decimal(38,18)").try_cast("bigint"))
+    def whole(text: Column) -> Column:
+        return F.when(_has_zero_fraction(text), text.try_cast("decimal(38,18)").try_cast("bigint"))
+    # As a lambda's variable, the text is worked out once and not at each place that uses it.
+    return F.get(F.transform(F.array(number_text(v, allow_text)), whole), F.lit(0))
 
 
 def string_field(v: Column) -> Column:
