@@ -75,6 +75,23 @@ def test_near_duplicates_finds_pairs_of_lower_similarity(spark):
     assert (near_duplicates.band_rows(80), near_duplicates.least_equal_bits(80)) == (5, 150)
 
 
+def test_near_duplicates_links_altered_copies_over_each_other(spark):
+    """Copies with one changed word each are alike only where they changed the same or neighbouring words."""
+    # Made-up texts; the original is in the first table alone.
+    original = [f"w{n}" for n in range(30)]
+    copies = [" ".join([*original[:n % 28 + 1], f"new{n}", *original[n % 28 + 2:]]) for n in range(400)]
+    for texts in ([*copies, " ".join(original)], copies):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        assert {row.component_id for row in near_duplicates.group_near_duplicates(docs, 2, 80).collect()} == {0}
+
+
+def test_near_duplicates_keeps_texts_of_one_template_apart(spark):
+    # Made-up texts that share 26 of 38 words, in several bands each.
+    rows = [(n, " ".join([*(f"w{k}" for k in range(26)), *(f"n{n}x{k}" for k in range(6))])) for n in range(200)]
+    found = by_id(near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80))
+    assert all(found[n].component_id == n for n in range(200))
+
+
 def test_repeats_equal_a_scan_of_all_windows(docs, texts):
     seen, found = set(), by_id(repeated_text.remove_repeats(docs))
     for n, text in enumerate(texts):
