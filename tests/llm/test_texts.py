@@ -1,6 +1,7 @@
 """Encoders, extraction and rules on single texts, without Spark."""
 
 import os
+import time
 
 import pytest
 import sentencepiece
@@ -84,6 +85,32 @@ def test_main_text_leaves_out_compound_names_of_furniture(name):
     assert html_text.main_text(page) == "The text they came for."
 
 
+@pytest.mark.parametrize("page, wanted", [
+    ("<article><p class=ad>Buy<p>The text they came for.</article>", "The text they came for."),
+    ("<article><ul><li class=ad>Buy<li>First point<li>Second point</ul></article>", "First point\n\nSecond point"),
+    ("<article><table><tr><td class=ad>Buy<td>One<tr><td>Two</table></article>", "One\n\nTwo"),
+    ("<article><ul><li>a<ul><li>b</ul><li>c</ul></article>", "a\n\nb\n\nc")])
+def test_main_text_ends_elements_that_were_left_open(page, wanted):
+    # Made-up pages.
+    assert html_text.main_text(page) == wanted
+
+
+def test_main_text_keeps_short_sections_and_leaves_out_lists_of_links():
+    # A made-up page without an article.
+    long = "Long text goes on and on, with many words in it, and then it goes on some more. " * 3
+    parts = ["Title", long.strip(), "Short.", long.strip(), "The end."]
+    page = ("<body><div><a href=/>Home</a> <a href=/b>About us</a></div><div>"
+            + "".join(f"<div><p>{part}</p></div>" for part in parts) + "<div><a href=/c>Next page</a></div></div></body>")
+    assert html_text.main_text(page) == "\n\n".join(parts)
+
+
+@pytest.mark.parametrize("tag", ["p", "li", "div"])
+def test_main_text_takes_open_elements_in_linear_time(tag):
+    began = time.process_time()
+    text = html_text.main_text(f"<article>{f'<{tag}>some words</i></section>' * 20_000}")
+    assert text.count("some words") == 20_000 and time.process_time() - began < 5
+
+
 def test_repeated_words_and_lines():
     words = [b"%d" % n for n in range(20)]
     assert quality.repeated_words(words) == 0
