@@ -157,7 +157,9 @@ def test_urls_follow_the_longest_rule(spark):
              "no address": (None, "allow"), "": (None, "allow"), None: (None, "allow"),
              "http://internet/": (None, "allow")}
     urls = spark.createDataFrame([(url, "clash") for url in [*cases, "https://example.net/de"]], "url string, rule string")
+    urls = urls.withColumns({name: F.lit("clash") for name in ("best", "row", "key")})
     found = url_filter.judge_urls(urls, rules).collect()
+    assert {(row.best, row.row, row.key) for row in found} == {("clash",) * 3}
     assert len(found) == len(cases) + 1
     for row in found:
         assert (row.rule, row.verdict) == cases[row.url]

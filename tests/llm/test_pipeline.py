@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -24,6 +25,13 @@ def test_one_of_wholly_repeated_rows_stays(spark, rows):
     assert sorted(map(tuple, distinct.collect())) == rows
 
 
+def test_extra_columns_of_any_name_stay(spark, rows):
+    extra = {name: F.lit(name) for name in ("given_id", "row", "kept", "component_id")}
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns(extra)
+    distinct = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, distinct.collect())) == [(*row, *extra) for row in rows]
+
+
 def test_cutting_passages_does_not_multiply_repeated_rows(spark, rows):
     passage = rows[1][1][:150]
     later = (50, "new " + passage, "x", None, 154)
@@ -41,7 +49,8 @@ def test_documents_without_id_are_judged_like_others(spark, rows, tmp_path):
     spark.createDataFrame([(1, "never seen here")], "item_id long, text string").write.parquet(
         str(tmp_path / "benchmark.parquet"))
     for name, stage in corpus_pipeline.STAGES[:4]:
-        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
     found = [tuple(row) for row in docs.collect()]
     assert sorted(row[3] or "" for row in found) == sorted(["", *(row[3] for row in rows)])
     assert sum(row[0] is None for row in found) == 11 and (None, "new ", "x", None, 4) in found

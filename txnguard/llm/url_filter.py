@@ -71,7 +71,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, otherwise: str = "allow") -> D
     best = (hits.join(rules, "key").groupBy("url")
             .agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "host_length")).alias("best")))
     kept = [c for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    return (urls.select(*kept).join(best, "url", "left")
-            .select(*kept, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+    return (urls.select("url", F.struct(*kept).alias("row")).join(best, "url", "left")
+            .select("row.*", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                     F.col("best.rule").alias("rule"),
                     F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")))
