@@ -28,9 +28,8 @@ def _with_ids(docs: DataFrame) -> DataFrame:
 
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents whose id, given or made, is in ``wanted``, with their own columns."""
-    rows = _with_ids(docs.withColumn("given_id", F.col("doc_id")))
-    return (rows.join(wanted.select("doc_id"), "doc_id", "left_semi")
-            .withColumn("doc_id", F.col("given_id")).select(*docs.columns))
+    rows = _with_ids(docs.select("doc_id", "text", "lang", F.struct(*docs.columns).alias("row")))
+    return rows.join(wanted.select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
