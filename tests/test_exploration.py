@@ -51,3 +51,9 @@ def test_box_stats_approx_within_rank_error(spark, data_root):
             assert ranks, (label, name, got)
             target = p * (n - 1)
             assert min(abs(i - target) for i in ranks) <= max(0.001 * n, 1.0), (label, name)
+
+
+def test_box_stats_come_from_written_value_counts(spark, small_dir):
+    """The table itself is read once, before the result's own plan runs."""
+    files = E.box_stats(spark, small_dir).inputFiles()
+    assert files and not any("txn_train" in file for file in files)

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from txnguard.functions import jsonfields as J
 from txnguard.functions.rounding import round_half_even
-from txnguard.functions.text import shortest_double_text
+from txnguard.functions.text import with_double_texts
 from txnguard.functions.timeparse import parse_export_time
 
 
@@ -41,11 +41,11 @@ def test_round_half_even_keeps_null(spark):
     assert df.select(round_half_even("x").alias("r")).first().r is None
 
 
-def test_shortest_double_text_matches_repr(spark):
+def test_double_texts_match_repr(spark):
     # Values with at most 15 significant digits, the kind requests carry.
     vals = [v for v in _doubles(seed=11) if not math.isnan(v) and len(repr(abs(v)).split("e")[0].replace(".", "").strip("0")) <= 15]
     df = spark.createDataFrame([(v,) for v in vals], T.StructType([T.StructField("x", T.DoubleType())]))
-    got = df.select("x", shortest_double_text("x").alias("s")).collect()
+    got = with_double_texts(df, {"s": "x"}).collect()
     bad = [(r.x, r.s, repr(r.x)) for r in got if r.s != repr(r.x)]
     assert not bad, bad[:10]
 

@@ -17,6 +17,7 @@ from txnguard.functions.jsonfields import DECIMAL_TEXT
 from txnguard.operators import replies as R
 from txnguard.operators import requests as Q
 from txnguard.plans import requests as RQ
+from txnguard.session import work_path
 
 NUMBER_TEXT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -227,3 +228,18 @@ def test_only_white_space_is_blank(spark):
     texts = ["", " \t\n", "\u3000\u00a0\u0085", "\u200b", "\ufeff", " a "]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     assert [row[0] for row in rows.select(RQ.is_blank("text")).collect()] == [True, True, True, False, False, False]
+
+
+def test_descriptions_are_compiled(spark, small_dir):
+    """Without the fallback, an expression too long to compile is an error."""
+    requests = RQ.valid_requests(spark, small_dir)
+    before = spark.conf.get("spark.sql.codegen.fallback")
+    path = work_path(spark, "valid-requests")
+    requests.write.parquet(path)
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        rows = Q.describe(spark.read.parquet(path)).select("amt", "lat", "description").collect()
+    finally:
+        spark.conf.set("spark.sql.codegen.fallback", before)
+    assert rows and all(row.description.startswith(f"Transaction of ${row.amt!r} under") and repr(row.lat) in row.description
+                        for row in rows)

@@ -5,63 +5,54 @@ rows are reduced to one row per (group, value) with its count, the values
 are cut into ranges at approximate quantiles, and the rank at which each
 value starts is a prefix count within its range plus the counts of all
 earlier ranges. A hot value is one row after the first reduction, and a
-large group is spread over many ranges.
+large group is spread over many ranges. Whiskers come from the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnguard.operators.metrics import running_totals
+from txnguard.session import work_path
 
-def value_ranks(df: DataFrame, value: str, groups: Sequence[str], buckets: int = 512) -> DataFrame:
+
+def value_ranks(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     """One row per (group, distinct value) with ``c`` (its count) and
-    ``start``, the 0-based rank of its first occurrence in sorted order."""
+    ``start``, the 0-based rank of its first occurrence in sorted order.
+
+    ``df`` is read once: the result is written to the shared checkpoint folder.
+    """
     groups = list(groups)
-    per_value = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c"))
-    cuts = per_value.groupBy(*groups).agg(
-        F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 10000).alias("cuts"))
-    ranged = per_value.join(F.broadcast(cuts), groups) \
-        .withColumn("bucket", F.size(F.filter("cuts", lambda c: c < F.col(value)))).drop("cuts")
-    before = Window.partitionBy(*groups, "bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("within", F.coalesce(F.sum("c").over(before), F.lit(0)))
-    totals = ranged.groupBy(*groups, "bucket").agg(F.sum("c").alias("bucket_rows"))
-    earlier = Window.partitionBy(*groups).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("offset", F.coalesce(F.sum("bucket_rows").over(earlier), F.lit(0))) \
-        .drop("bucket_rows")
-    # offsets has one row per group and range
-    return ranged.join(F.broadcast(offsets), groups + ["bucket"]) \
-        .select(*groups, value, "c", (F.col("offset") + F.col("within")).alias("start"))
-
-
-def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str], probs: Sequence[float],
+    counted = running_totals(df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c")), groups, value, ["c"])
+    path = work_path(df.sparkSession, "value-ranks")
+    counted.withColumnRenamed("c_before", "start").write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def exact_quantiles(ranks: DataFrame, value: str, groups: Sequence[str], probs: Sequence[float],
                     names: Sequence[str]) -> DataFrame:
-    """Linearly interpolated quantiles (position p(n-1) in sorted order) per group,
-    plus ``rows``, the group's value count."""
+    """Linearly interpolated quantiles (position p(n-1) in sorted order) per group
+    of ``value_ranks``, plus ``rows``, the group's value count."""
     groups = list(groups)
-    ranks = value_ranks(df, value, groups)
-    sizes = ranks.groupBy(*groups).agg(F.sum("c").alias("rows"))
-    targets = sizes
-    for p, name in zip(probs, names):
-        pos = F.lit(p) * (F.col("rows") - 1)
-        targets = targets.withColumn(f"{name}_lo", F.floor(pos)).withColumn(f"{name}_hi", F.ceil(pos)) \
-            .withColumn(f"{name}_frac", pos - F.floor(pos))
     # one row per group
-    hit = ranks.join(F.broadcast(targets), groups)
-    covers = lambda r: (F.col("start") <= F.col(r)) & (F.col(r) < F.col("start") + F.col("c"))
-    aggs = [F.first("rows").alias("rows")]
-    for name in names:
-        aggs += [F.max(F.when(covers(f"{name}_lo"), F.col(value))).alias(f"{name}_vlo"),
-                 F.max(F.when(covers(f"{name}_hi"), F.col(value))).alias(f"{name}_vhi"),
-                 F.first(f"{name}_frac").alias(f"{name}_frac")]
-    picked = hit.groupBy(*groups).agg(*aggs)
-    out = [F.col("rows").cast("bigint").alias("rows")]
-    for name in names:
-        lo, hi, frac = F.col(f"{name}_vlo"), F.col(f"{name}_vhi"), F.col(f"{name}_frac")
-        out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(name))
-    return picked.select(*groups, *out)
+    sizes = ranks.groupBy(*groups).agg(F.sum("c").cast("bigint").alias("rows"))
+    hit = ranks.join(F.broadcast(sizes), groups)
+    at = {name: F.lit(p) * (F.col("rows") - 1) for p, name in zip(probs, names)}
+
+    def value_at(rank):
+        return F.max(F.when((F.col("start") <= rank) & (rank < F.col("start") + F.col("c")), F.col(value)))
+
+    picked = hit.groupBy(*groups, "rows").agg(
+        *(value_at(F.floor(at[name])).alias(f"{name}_low") for name in names),
+        *(value_at(F.ceil(at[name])).alias(f"{name}_high") for name in names))
+    between = {name: F.col(f"{name}_low") + (F.col(f"{name}_high") - F.col(f"{name}_low")) * (at[name] - F.floor(at[name]))
+               for name in names}
+    return picked.select(*groups, "rows", *(
+        F.when(F.col(f"{name}_low") == F.col(f"{name}_high"), F.col(f"{name}_low")).otherwise(between[name]).alias(name)
+        for name in names))
 
 
 def _finite(df: DataFrame, value: str) -> DataFrame:
@@ -88,9 +79,9 @@ def box_stats(df: DataFrame, value: str = "amt", by: Sequence[str] = ("is_fraud"
     Nulls and NaN are skipped; every other value counts, repeats included.
     """
     groups = list(by)
-    values = _finite(df, value)
-    quartiles = exact_quantiles(values, value, groups, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    return _with_whiskers(values, quartiles, value, groups)
+    ranks = value_ranks(_finite(df, value), value, groups)
+    quartiles = exact_quantiles(ranks, value, groups, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    return _with_whiskers(ranks, quartiles, value, groups)
 
 
 def box_stats_approx(df: DataFrame, value: str = "amt", by: Sequence[str] = ("is_fraud",),
