@@ -1,7 +1,10 @@
-"""Encoders, extraction and rules on single texts, without Spark."""
+"""Encoders, extraction and rules on single texts, and their Spark functions on odd and empty tables."""
 
+import hashlib
 import os
+import random
 import time
+from collections import Counter
 
 import pytest
 import sentencepiece
@@ -126,10 +129,62 @@ def test_search_finds_what_a_plain_scan_finds():
     assert found == [at for at in range(len(words) - 3) if tuple(words[at:at + 4]) in patterns]
 
 
-def test_best_fit_takes_the_tightest_bin():
-    assert sharding.best_fit_decreasing([7, 5, 4, 3, 1], 10) == [0, 1, 1, 0, 1]
-    sizes = sorted((n * 7919 % 1000 + 1 for n in range(3000)), reverse=True)
-    placed = sharding.pack_evenly(sizes, 8)
-    loads = [sum(size for size, bin in zip(sizes, placed) if bin == shard) for shard in range(8)]
-    assert max(loads) - min(loads) < 0.01 * max(loads)
-    assert sharding.pack_evenly([100, 1, 1, 1], 3).count(0) == 1
+def plain_best_fit(sizes, capacity):
+    """One item at a time into the open bin with the least room that holds it."""
+    rooms, placed = [], []
+    for size in sizes:
+        fit = [(room, bin) for bin, room in enumerate(rooms) if room >= size]
+        if not fit:
+            rooms.append(capacity)
+        bin = min(fit)[1] if fit else len(rooms) - 1
+        rooms[bin] -= size
+        placed.append(bin)
+    return placed
+
+
+@pytest.mark.parametrize("capacity", [10, 57, 1000])
+def test_packing_runs_equals_packing_items(capacity):
+    assert sharding.best_fit_decreasing([(7, 1), (5, 1), (4, 1), (3, 1), (1, 1)], 10) == [
+        (7, 1, 0), (5, 1, 1), (4, 1, 1), (3, 1, 0), (1, 1, 1)]
+    rng = random.Random(capacity)
+    sizes = sorted((rng.randint(1, 10) for _ in range(500)), reverse=True)
+    pieces = sharding.best_fit_decreasing(sorted(Counter(sizes).items(), reverse=True), capacity)
+    assert [size for size, count, _ in pieces for _ in range(count)] == sizes
+    assert [bin for _, count, bin in pieces for _ in range(count)] == plain_best_fit(sizes, capacity)
+
+
+def test_shards_are_packed_evenly():
+    sizes = Counter(n * 7919 % 1000 + 1 for n in range(3000))
+    loads = Counter()
+    for size, count, bin in sharding.pack_evenly(sorted(sizes.items(), reverse=True), 8):
+        loads[bin] += size * count
+    assert sum(loads.values()) == sum(size * count for size, count in sizes.items())
+    assert len(loads) == 8 and max(loads.values()) - min(loads.values()) < 0.01 * max(loads.values())
+    assert [piece for piece in sharding.pack_evenly([(100, 1), (1, 3)], 3) if piece[2] == 0] == [(100, 1, 0)]
+
+
+def test_round_trip_fingerprints_equal_the_library(spark, tokenizer_dir):
+    library = sentencepiece.SentencePieceProcessor(os.path.join(tokenizer_dir, sentencepiece_codec.MODEL))
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    texts = [*ODD, None, ODD[2]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    path = os.path.join(tokenizer_dir, sentencepiece_codec.MODEL)
+    spans = {row.doc_id: row for row in sentencepiece_codec.encode_texts(docs, path).collect()}
+    found = sentencepiece_codec.round_trip(docs, path).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        ids = library.encode(texts[row.doc_id] or "")
+        assert row.n_tokens == len(ids) and row.ids_sha256 == sha(",".join(map(str, ids)).encode())
+        assert row.decoded_sha256 == sha(library.decode(ids).encode())
+        own = spans[row.doc_id]
+        assert own.ids == ids
+        assert row.spans_sha256 == sha(b"".join(at.to_bytes(8, "little") for at in [*own.starts, *own.ends]))
+
+
+def test_text_functions_take_empty_tables(spark, tokenizer_dir):
+    none = spark.createDataFrame([], "doc_id long, page_id long, url string, item_id string, lang string, text string, html string")
+    model = os.path.join(tokenizer_dir, sentencepiece_codec.MODEL)
+    for result in (sentencepiece_codec.round_trip(none, model), sentencepiece_codec.encode_texts(none, model),
+                   token_counts.count_tokens(none, limit=9), html_text.extract_main_text(none),
+                   quality.judge_quality(none), decontamination.judge_contamination(none, none.select("item_id", "text"))):
+        assert result.count() == 0

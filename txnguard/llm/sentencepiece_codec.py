@@ -233,25 +233,27 @@ def round_trip(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Encodes and decodes every text and returns fingerprints of both.
 
     Per row of ``docs``: doc_id, n_tokens, ids_sha256 (of the decimal ids,
-    joined by commas) and decoded_sha256 (of the decoded text). Two corpora
-    encoded at different places can be compared by these. Null texts count as
-    empty.
+    joined by commas), decoded_sha256 (of the decoded text) and spans_sha256
+    (of each piece's first and last source byte, as 64-bit little-endian
+    numbers, all first ones before all last ones). Two corpora encoded at
+    different places can be compared by these. Null texts count as empty;
+    repeated rows stay.
     """
     path = model or default_model()
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
-                        ("decoded_sha256", pa.string())])
+    names = ("n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256")
+    schema = pa.schema([("doc_id", pa.int64()), (names[0], pa.int64()), *((name, pa.string()) for name in names[1:])])
 
     def start():
         encoder = encoder_of(path)
-        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+
+        def fingerprints(text):
+            ids, starts, ends = encoder.spans(text)
+            parts = (",".join(map(str, ids)).encode(), encoder.decode(ids).encode(),
+                     np.concatenate([starts, ends]).astype("<i8").tobytes())
+            return len(ids), *(hashlib.sha256(part).hexdigest() for part in parts)
 
         def encode(batch):
-            out = {"doc_id": batch.column("doc_id"), "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-            for ids in encoder.ids(texts_of(batch)):
-                out["n_tokens"].append(len(ids))
-                out["ids_sha256"].append(sha(",".join(map(str, ids))))
-                out["decoded_sha256"].append(sha(encoder.decode(ids)))
-            return out
+            return {"doc_id": batch.column("doc_id"), **dict(zip(names, zip(*map(fingerprints, texts_of(batch)))))}
         return encode
 
     return map_batches(docs.select("doc_id", "text"), schema, start)
