@@ -52,6 +52,21 @@ def test_shards_are_even_and_gapless(docs, texts):
         assert slots == list(range(len(slots)))
 
 
+def test_shards_of_many_equal_sizes_are_even(spark, monkeypatch):
+    """Made-up texts of few sizes, a third of them copies of one; groups of a size are numbered in small parts."""
+    monkeypatch.setattr(sharding, "PART", 50)
+    texts = [f"{n:05}" + "x" * (n % 7) for n in range(2000)] + ["copy"] * 1000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    loads, slots, shards = Counter(), {}, {}
+    for row in sharding.shard_by_size(docs, 3).collect():
+        loads[row.shard] += row.size
+        slots.setdefault(row.shard, []).append(row.slot)
+        assert shards.setdefault(texts[row.doc_id], row.shard) == row.shard
+    assert max(loads.values()) - min(loads.values()) <= 0.01 * max(loads.values())
+    assert sum(map(len, slots.values())) == 3000
+    assert all(sorted(found) == list(range(len(found))) for found in slots.values())
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_equal_all_pairs(docs, texts, size):
     sets = [near_duplicates.shingles_of((text or "").encode().lower().split(), size) for text in texts]
@@ -166,6 +181,23 @@ def test_urls_follow_the_longest_rule(spark):
     assert {row.host for row in url_filter.judge_urls(urls, rules.limit(0)).collect()} >= {"a.example.net", ""}
 
 
+def test_listed_addresses_are_blocked_in_any_spelling(spark):
+    """Made-up addresses, with a plain set of canonical ones as the other side."""
+    pages = [f"http://h{n % 9}.example.com/p/{n}?v={n % 3}" for n in range(300)]
+    listed = [url.replace("http://h", "HTTPS://H").replace(".com/", ".com.:443/") + "#top" for url in pages[::4]]
+    odd = ["http://example.com", "http://example.com/?", "http://h0.example.com/p/0", "://", "http://" + "a." * 20_000 + "b/", None]
+    rules = spark.createDataFrame([("h1.example.com", "/p/1", "allow")], "host string, path string, verdict string")
+    urls = spark.createDataFrame([(url,) for url in [*pages, *odd, pages[0]]], "url string")
+    found = url_filter.judge_urls(urls, rules, spark.createDataFrame([(url,) for url in [*listed, "x://EXAMPLE.com/", None]],
+                                                                    "url string")).collect()
+    assert len(found) == len(pages) + len(odd) + 1
+    blocked = {*pages[::4], "http://example.com"}
+    for row in found:
+        ruled = (row.url or "").startswith("http://h1.example.com/p/1")
+        assert row.rule == ("h1.example.com/p/1" if ruled else None)
+        assert row.verdict == ("block" if row.url in blocked and not ruled else "allow"), row.url
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("false")
     for result in (sharding.shard_by_size(none), near_duplicates.group_near_duplicates(none),

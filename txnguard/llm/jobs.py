@@ -70,10 +70,13 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents"), size=2, percent=80)
 
 
-def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host and path of every page's URL, the listed rule that decides and its verdict; others are allowed."""
+def judge_page_urls(spark: SparkSession, data_dir: str, listed: DataFrame | None = None) -> DataFrame:
+    """Host and path of every page's URL, the listed rule that decides and its verdict.
+
+    Without a fitting rule, the addresses in ``listed`` (url) are blocked and all others allowed.
+    """
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url").select(
+    return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules, listed).select(
         "page_id", "host", "path", "rule", "verdict")
 
 
