@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnguard.operators.boosting import Booster, fit_newton_boost
-from txnguard.operators import tuning
+from txnguard.operators import boosting, tuning
 from txnguard.operators.features import FEATURES
 from txnguard.operators.suite import ModelBundle, fit_suite
 from txnguard.plans import features as P
@@ -64,6 +64,24 @@ def test_newton_boost_leaf_values_and_loss(spark):
     assert any(n.categories for n in nodes.values()) and any(n.threshold is not None for n in nodes.values())
 
 
+def test_log_loss_never_rises_where_frauds_are_rare(spark):
+    # made-up rows: one in 250 is a fraud, nearly all of them at high x
+    df = spark.range(20_000).selectExpr("id", "id % 1000 / 1000D x", "CAST(id % 7 AS DOUBLE) kind",
+                                        "CAST(id % 1000 >= 997 OR id % 1000 = 5 AS INT) is_fraud")
+    losses = _boost(df, rounds=12, max_depth=3).log_loss
+    assert all(b <= a for a, b in zip(losses, losses[1:])) and losses[-1] < losses[0] / 2
+
+
+def test_a_round_walks_no_more_than_the_trees_since_the_last_table(spark, monkeypatch):
+    added, own = [], boosting._with_trees
+    monkeypatch.setattr(boosting, "_with_trees", lambda blocks, booster, trees, bins: added.append(len(trees)) or own(blocks, booster, trees, bins))
+    monkeypatch.setattr(boosting, "ROUNDS_PER_TABLE", 2)
+    fit = _boost(_made_up_rows(spark), rounds=5, max_depth=2)
+    assert max(added) == 2
+    monkeypatch.setattr(boosting, "ROUNDS_PER_TABLE", 10)
+    assert _boost(_made_up_rows(spark), rounds=5, max_depth=2).log_loss == pytest.approx(fit.log_loss)
+
+
 def test_first_split_is_the_best_of_all(spark):
     df = _made_up_rows(spark, n=60)
     nodes = {(n.tree, n.node): n for n in _boost(df, rounds=1, max_depth=1, max_bins=256).booster.to_table(spark).collect()}
