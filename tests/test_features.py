@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from txnguard.operators.features import FEATURES
+from txnguard.operators.features import FEATURES, checked_exports
 from txnguard.plans import features as P
 
 
@@ -80,6 +80,15 @@ def test_ingest_keeps_or_rejects_every_distinct_row(spark, folder):
     assert valid.join(rejected, P.SPLIT_KEY).count() == 0
 
 
+def test_only_rejected_rows_carry_all_their_columns(spark, mid_dir):
+    checked = checked_exports(*P.raw_exports(spark, mid_dir))
+    assert "street" not in checked.columns  # repeats are dropped by a shuffle, which should stay narrow
+    assert checked.where("(size(failed_checks) > 0) != (source is not null)").count() == 0
+    rejected = P.rejected_transactions(spark, mid_dir)
+    assert rejected.columns == [*P.raw_exports(spark, mid_dir)[0].columns, "split", "failed_checks"]
+    assert rejected.where("street is null or first is null").count() == 0 < rejected.count()
+
+
 def test_rows_without_category_pass_the_other_checks(spark, mid_dir):
     valid = P.ingest_transaction_exports(spark, mid_dir)
     filled = P.transactions_with_any_category(spark, mid_dir)
