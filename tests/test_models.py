@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnguard.operators.boosting import Booster, fit_newton_boost
 from txnguard.operators import boosting, tuning
 from txnguard.operators.features import FEATURES
-from txnguard.operators.suite import ModelBundle, fit_suite
+from txnguard.operators.suite import ModelBundle, fit_suite, training_columns
 from txnguard.plans import features as P
 from txnguard.plans import models as M
 from txnguard.plans import requests as RQ
@@ -115,6 +115,12 @@ def small(data_root):
     return f"{data_root}/sf0.001"
 
 
+def test_only_columns_that_members_read_are_stored_for_training():
+    assert training_columns(["lr"], ["mlp"]) == ["features"]
+    assert training_columns(["svm", "mlp"], ["mlp"]) == ["trans_num", "features", "features_z"]
+    assert "amt" in str(training_columns(["xgb"], [])) and "features" not in training_columns(["xgb"], [])
+
+
 def test_one_member_is_fitted_alone(spark, small):
     M._BUNDLES.clear()
     tree = M.train_decision_tree(spark, small)
