@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnguard.operators.boosting import Booster, fit_newton_boost
 from txnguard.operators import boosting, tuning
 from txnguard.operators.features import FEATURES
-from txnguard.operators.suite import ModelBundle, fit_suite, training_columns
+from txnguard.operators.suite import ModelBundle, fit_suite, training_columns, training_parts
 from txnguard.plans import features as P
 from txnguard.plans import models as M
 from txnguard.plans import requests as RQ
@@ -121,6 +121,10 @@ def test_only_columns_that_members_read_are_stored_for_training():
     assert "amt" in str(training_columns(["xgb"], [])) and "features" not in training_columns(["xgb"], [])
 
 
+def test_every_core_has_a_part_of_the_training_rows():
+    assert [training_parts(rows, 8) for rows in (900, 20_000, 94_000, 942_720, 9_400_000)] == [1, 3, 8, 8, 24]
+
+
 def test_one_member_is_fitted_alone(spark, small):
     M._BUNDLES.clear()
     tree = M.train_decision_tree(spark, small)
