@@ -82,6 +82,21 @@ def test_a_round_walks_no_more_than_the_trees_since_the_last_table(spark, monkey
     assert _boost(_made_up_rows(spark), rounds=5, max_depth=2).log_loss == pytest.approx(fit.log_loss)
 
 
+def test_sums_of_a_level_take_one_job_without_a_query(spark, monkeypatch):
+    df = _made_up_rows(spark).repartition(5)
+    fit = _boost(df, rounds=2, max_depth=3)
+    monkeypatch.setattr(boosting, "DIRECT_SUMS", 1)  # the sums meet in a few tasks first
+    assert _boost(df, rounds=2, max_depth=3).log_loss == pytest.approx(fit.log_loss)
+    spark.sparkContext.setJobGroup("one level", "sums of one level")
+    monkeypatch.setattr(boosting, "DIRECT_SUMS", 64)
+    blocks = spark.sparkContext.parallelize([(bytes(4), bytes([0, 1]), bytes(16), bytes(16))] * 9, 9)
+    leaf = Booster(["x", "kind"], [0], [0], [math.inf], [None], [0], [0], [0.0])
+    (g, h), loss = boosting._sums(blocks, leaf, [0], 64, 1.0)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one level")) == 1
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (g[0, 0, 0], h[0, 0, 0], loss) == pytest.approx((0.0, 18 / 4, 18 * math.log(2)))
+
+
 def test_first_split_is_the_best_of_all(spark):
     df = _made_up_rows(spark, n=60)
     nodes = {(n.tree, n.node): n for n in _boost(df, rounds=1, max_depth=1, max_bins=256).booster.to_table(spark).collect()}
