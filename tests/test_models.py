@@ -137,7 +137,7 @@ def test_only_columns_that_members_read_are_stored_for_training():
 
 
 def test_every_core_has_a_part_of_the_training_rows():
-    assert [training_parts(rows, 8) for rows in (900, 20_000, 94_000, 942_720, 9_400_000)] == [1, 3, 8, 8, 24]
+    assert [training_parts(rows, 8) for rows in (900, 20_000, 94_000, 942_720, 9_400_000)] == [1, 2, 8, 8, 24]
 
 
 def test_one_member_is_fitted_alone(spark, small):
