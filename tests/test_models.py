@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnguard.operators.boosting import Booster, fit_newton_boost
 from txnguard.operators import boosting, tuning
 from txnguard.operators.features import FEATURES
-from txnguard.operators.suite import ModelBundle, fit_suite, training_columns, training_parts
+from txnguard.operators.suite import ModelBundle, fit_suite, rows_to_fit, training_columns, training_parts
 from txnguard.plans import features as P
 from txnguard.plans import models as M
 from txnguard.plans import requests as RQ
@@ -140,6 +140,12 @@ def test_every_core_has_a_part_of_the_training_rows():
     assert [training_parts(rows, 8) for rows in (900, 20_000, 94_000, 942_720, 9_400_000)] == [1, 2, 8, 8, 24]
 
 
+def test_linear_members_add_up_few_parts_in_each_step(spark):
+    rows = spark.range(0, 100, 1, 16)
+    wanted = {("svm", 94_000): 4, ("lr", 942_720): 4, ("mlp", 942_720): 16, ("svm", 50_000_000): 16}
+    assert {own: rows_to_fit(own[0], rows, own[1]).rdd.getNumPartitions() for own in wanted} == wanted
+
+
 def test_one_member_is_fitted_alone(spark, small):
     M._BUNDLES.clear()
     tree = M.train_decision_tree(spark, small)
