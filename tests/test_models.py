@@ -97,6 +97,16 @@ def test_sums_of_a_level_take_one_job_without_a_query(spark, monkeypatch):
     assert (g[0, 0, 0], h[0, 0, 0], loss) == pytest.approx((0.0, 18 / 4, 18 * math.log(2)))
 
 
+def test_parts_of_few_rows_are_summed_in_one_task(spark, monkeypatch):
+    parts, sums = [], boosting._sums
+    monkeypatch.setattr(boosting, "_sums", lambda blocks, *own: parts.append(blocks.getNumPartitions()) or sums(blocks, *own))
+    rows = _made_up_rows(spark).repartition(12)
+    for most in (400, 1):
+        monkeypatch.setattr(boosting, "ROWS_PER_SUM", most)
+        fit_newton_boost(rows, ["x", "kind"], key="id", nominal=["kind"], rounds=1, max_depth=1)
+    assert parts[0] == 1 < parts[2]
+
+
 def test_first_split_is_the_best_of_all(spark):
     df = _made_up_rows(spark, n=60)
     nodes = {(n.tree, n.node): n for n in _boost(df, rounds=1, max_depth=1, max_bins=256).booster.to_table(spark).collect()}
