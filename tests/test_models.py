@@ -107,6 +107,17 @@ def test_parts_of_few_rows_are_summed_in_one_task(spark, monkeypatch):
     assert parts[0] == 1 < parts[2]
 
 
+def test_one_task_grows_the_same_trees_without_a_job_for_each_level(spark):
+    df = _made_up_rows(spark).coalesce(1)
+    settings = dict(rounds=3, max_depth=4, rows_share=0.8, inputs_share=0.5)
+    spark.sparkContext.setJobGroup("in one task", "all trees")
+    fit = _boost(df, **settings, in_one_task=True)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("in one task")) < 12  # 3 trees of 4 levels
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    by_jobs = _boost(df, **settings)
+    assert (fit.booster, fit.log_loss) == (by_jobs.booster, by_jobs.log_loss)
+
+
 def test_first_split_is_the_best_of_all(spark):
     df = _made_up_rows(spark, n=60)
     nodes = {(n.tree, n.node): n for n in _boost(df, rounds=1, max_depth=1, max_bins=256).booster.to_table(spark).collect()}
