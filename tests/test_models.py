@@ -178,6 +178,12 @@ def test_one_member_is_fitted_alone(spark, small):
     assert [s.getFeaturesCol() for s in perceptron.pipeline.stages if hasattr(s, "getLayers")] == ["features"]
 
 
+def test_inspection_fits_only_the_models_it_shows(spark, small):
+    M._BUNDLES.clear()
+    assert M.linear_coefficients(spark, small).count() == 20
+    assert [bundle.meta["members"] for bundle, _ in M._BUNDLES.values()] == [["lr", "svm"]]
+
+
 def test_reloaded_bundle_scores_the_same(spark, small):
     rescored = M.reload_and_rescore_bundle(spark, small)
     assert rescored.count() > 0
