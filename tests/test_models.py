@@ -180,8 +180,8 @@ def test_one_member_is_fitted_alone(spark, small):
 
 def test_inspection_fits_only_the_models_it_shows(spark, small):
     M._BUNDLES.clear()
-    assert M.linear_coefficients(spark, small).count() == 20
-    assert [bundle.meta["members"] for bundle, _ in M._BUNDLES.values()] == [["lr", "svm"]]
+    assert M.linear_coefficients(spark, small).count() == 20 and M.feature_importances(spark, small).count() == 27
+    assert [bundle.meta["members"] for bundle, _ in M._BUNDLES.values()] == [["lr", "svm"], ["rf", "gbt", "dt"]]
 
 
 def test_reloaded_bundle_scores_the_same(spark, small):
